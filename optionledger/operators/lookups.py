@@ -1,0 +1,28 @@
+"""Joins of the large sales side to small lookup tables.
+
+A lookup is broadcast only after its row count has been measured and found
+within a bound; a larger lookup is joined by shuffle, where adaptive
+execution can still split skewed keys. The sales side is never broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from optionledger.settings import MAX_BROADCAST_ROWS
+
+
+def sized(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows."""
+    if lookup.count() <= max_rows:
+        return F.broadcast(lookup)
+    return lookup
+
+
+def left_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | Column,
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left outer equi-join of facts to a lookup; null keys match nothing."""
+    return facts.join(sized(lookup, max_rows), on=on, how="left")
