@@ -32,9 +32,9 @@ def run_date_literal(run_date: str | dt.date) -> Column:
 
 
 def parse_folder_date(column: str | Column) -> Column:
-    """Turn a ``yyyyMMdd`` partition value into a date (null if it is not one)."""
+    """Turn a ``yyyyMMdd`` partition value into a date."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.try_to_date(col, F.lit("yyyyMMdd"))
+    return F.to_date(col, "yyyyMMdd")
 
 
 def utc_midnight_micros(date_col: str | Column) -> Column:

@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from optionledger import schemas
 from optionledger.functions.dates import as_date, run_date_literal
@@ -100,4 +99,4 @@ def curated_rows(run: CostingRun) -> DataFrame:
     return run.curated()
 
 
-__all__ = ["CostingRun", "production_cost_rules", "curated_rows", "F"]
+__all__ = ["CostingRun", "production_cost_rules", "curated_rows"]
