@@ -47,12 +47,18 @@ def average_cost(clean_options: DataFrame) -> DataFrame:
     )
 
 
-def cost_lookup_columns(lines: DataFrame, clean_options: DataFrame) -> DataFrame:
-    """Lines with ``material_cost`` (one row per matching cost row) and ``avg_material_cost``."""
+def cost_lookup_columns(lines: DataFrame, clean_options: DataFrame, option_rows: int | None = None) -> DataFrame:
+    """Lines with ``material_cost`` (one row per matching cost row) and ``avg_material_cost``.
+
+    ``option_rows`` bounds both lookups (the averages have at most one row per
+    cost row); when it is not given the cost rows are counted once.
+    """
+    if option_rows is None:
+        option_rows = clean_options.count()
     exact = clean_options.select("model", "option_code", "material_cost")
     averages = average_cost(clean_options).select("option_code", "avg_material_cost")
-    with_exact = left_lookup(lines, exact, ["model", "option_code"])
-    return left_lookup(with_exact, averages, ["option_code"])
+    with_exact = left_lookup(lines, exact, ["model", "option_code"], bound=option_rows)
+    return left_lookup(with_exact, averages, ["option_code"], bound=option_rows)
 
 
 def rule_number() -> Column:
@@ -78,15 +84,15 @@ def rule_cost(ratio: Decimal = DEFAULT_COST_RATIO) -> Column:
 
 
 def costed_with_lookups(clean_sales: DataFrame, clean_options: DataFrame,
-                        ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
+                        ratio: Decimal = DEFAULT_COST_RATIO, option_rows: int | None = None) -> DataFrame:
     """Priced lines with lookups, ``production_cost`` and ``cost_rule`` (for audits)."""
-    joined = cost_lookup_columns(priced_lines(clean_sales), clean_options)
+    joined = cost_lookup_columns(priced_lines(clean_sales), clean_options, option_rows)
     return joined.withColumn("production_cost", rule_cost(ratio)).withColumn("cost_rule", rule_number())
 
 
 def production_cost(clean_sales: DataFrame, clean_options: DataFrame,
-                    ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
+                    ratio: Decimal = DEFAULT_COST_RATIO, option_rows: int | None = None) -> DataFrame:
     """Priced net lines with ``production_cost`` and the ``cost_rule`` that set it."""
-    return costed_with_lookups(clean_sales, clean_options, ratio).select(
+    return costed_with_lookups(clean_sales, clean_options, ratio, option_rows).select(
         *LINE_COLUMNS, "production_cost", "cost_rule"
     )

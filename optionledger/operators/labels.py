@@ -11,7 +11,7 @@ from optionledger.operators.lookups import sized
 from optionledger.settings import UNKNOWN
 
 
-def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame) -> DataFrame:
+def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame, line_rows: int | None = None) -> DataFrame:
     """Add brand, platform and display name by exact model code.
 
     Every matching vehicle line repeats the row; no match keeps it once.
@@ -20,16 +20,16 @@ def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame) -> DataFrame:
     lines = clean_lines.select(
         F.col("nameplate_code").alias("_code"), "brand", "platform", "nameplate_display"
     )
-    joined = costed.join(sized(lines), costed["model"] == F.col("_code"), "left")
+    joined = costed.join(sized(lines, bound=line_rows), costed["model"] == F.col("_code"), "left")
     out = joined
     for name in ("brand", "platform", "nameplate_display"):
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(UNKNOWN)))
     return out.drop("_code")
 
 
-def enrich(costed: DataFrame, clean_lines: DataFrame) -> DataFrame:
+def enrich(costed: DataFrame, clean_lines: DataFrame, line_rows: int | None = None) -> DataFrame:
     """Costed lines with vehicle labels, in the enriched layer's column order (no run date)."""
-    return join_vehicle_lines(costed, clean_lines).select(
+    return join_vehicle_lines(costed, clean_lines, line_rows).select(
         *[f.name for f in schemas.ENRICHED.fields if f.name != "run_date"]
     )
 

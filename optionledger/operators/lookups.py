@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 from optionledger.settings import MAX_BROADCAST_ROWS
 
 
-def sized(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows."""
-    if lookup.count() <= max_rows:
+def sized(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: int | None = None) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    ``bound`` is a known upper bound of the lookup's rows, such as the row
+    count of the table it was filtered or aggregated from; without it the
+    lookup is counted.
+    """
+    rows = bound if bound is not None else lookup.count()
+    if rows <= max_rows:
         return F.broadcast(lookup)
     return lookup
 
 
 def left_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str] | Column,
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_rows: int = MAX_BROADCAST_ROWS, bound: int | None = None) -> DataFrame:
     """Left outer equi-join of facts to a lookup; null keys match nothing."""
-    return facts.join(sized(lookup, max_rows), on=on, how="left")
+    return facts.join(sized(lookup, max_rows, bound), on=on, how="left")
