@@ -1,0 +1,85 @@
+"""Key-based merge into a Parquet table without a transactional table format.
+
+The table is split into hash buckets of its key (one partition folder per
+bucket). A merge reads only the buckets its updates touch, replaces the rows
+of the updated keys, materializes the result in the checkpoint folder (so the
+write never reads the files it replaces) and swaps the touched buckets in
+with dynamic partition overwrite. Replaying the same updates gives the same
+table, so a retried micro-batch is harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from optionledger.session import checkpoint_root
+
+BUCKET = "bucket"
+# Marks the one empty row kept in a bucket whose keys were all deleted.
+PLACEHOLDER = "_placeholder"
+
+
+def bucket_of(key: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _stored(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(PLACEHOLDER, T.BooleanType()),
+                                               T.StructField(BUCKET, T.IntegerType())])
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table's rows without the bucket and placeholder columns."""
+    return (spark.read.schema(_stored(schema)).parquet(path)
+            .where(~F.col(PLACEHOLDER)).drop(BUCKET, PLACEHOLDER))
+
+
+def merge_by_key(updates: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
+                 buckets: int = 64, deletes: DataFrame | None = None) -> None:
+    """Upsert ``updates`` (one row per key) into the table at ``path``; remove ``deletes`` keys.
+
+    Keys compare null-safely. Only buckets holding an updated or deleted key
+    are rewritten; a touched bucket left with no rows keeps one empty marker
+    file so that its old rows are replaced too.
+    """
+    spark = updates.sparkSession
+    checkpoint_root(spark)
+    cols = [f.name for f in schema.fields]
+    upd = updates.select(*cols).withColumn(PLACEHOLDER, F.lit(False)).withColumn(BUCKET, bucket_of(key, buckets))
+    gone = (deletes.select(*key) if deletes is not None
+            else spark.createDataFrame([], T.StructType([schema[k] for k in key])))
+    changed_keys = upd.select(*key).unionByName(gone)
+    touched = changed_keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
+    if _exists(spark, path):
+        current = (spark.read.schema(_stored(schema)).parquet(path)
+                   .join(F.broadcast(touched), BUCKET, "left_semi").where(~F.col(PLACEHOLDER)))
+        cond = [current[k].eqNullSafe(changed_keys[k]) for k in key]
+        kept = current.join(changed_keys, cond, "left_anti").select(*cols, PLACEHOLDER, BUCKET)
+        merged = kept.unionByName(upd)
+    else:
+        merged = upd
+    merged = merged.checkpoint(eager=True)
+    present = merged.select(BUCKET).distinct()
+    empty_touched = touched.join(present, BUCKET, "left_anti")
+    placeholders = empty_touched.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(PLACEHOLDER), BUCKET
+    )
+    (
+        merged.unionByName(placeholders)
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
