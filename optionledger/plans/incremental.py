@@ -1,0 +1,109 @@
+"""Incremental maintenance of the clean sales and curated tables.
+
+Each batch of newly landed sales rows is merged by key instead of rebuilding
+the tables:
+
+* the *seen rows* table keeps every distinct raw row (six sales columns),
+  bucketed by its net key;
+* for each net key the batch touches, the net quantity and price are
+  recomputed from that key's seen rows, so a batch applied twice, or a batch
+  interrupted between the two merges and applied again, gives the same
+  table;
+* the curated table is re-costed and re-labelled for the touched keys only,
+  with the cost audit gating every batch before anything is merged.
+
+Reads and writes are limited to the hash buckets a batch touches.
+"""
+
+from __future__ import annotations
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from optionledger import schemas
+from optionledger.functions import text
+from optionledger.functions.dates import run_date_literal
+from optionledger.operators import costing, labels
+from optionledger.operators.audits import cost_audit_counts, enforce_gate
+from optionledger.operators.cleaning import net_sales
+from optionledger.schemas import NET_KEY, SALES_COLUMNS
+from optionledger.settings import DEFAULT_COST_RATIO
+from optionledger.sinks.merge import BUCKET, PLACEHOLDER, _exists, _stored, bucket_of, merge_by_key, read_merged
+
+# Seen raw rows carry their net key, under these names, so they can be bucketed by it.
+SEEN_KEY = ["key_vin", "option_code", "key_option_desc", "model", "model_name"]
+SEEN_SCHEMA = T.StructType(
+    list(schemas.RAW_SALES.fields)
+    + [T.StructField(name, T.StringType()) for name in ("key_vin", "key_option_desc", "model", "model_name")]
+)
+NET_SCHEMA = T.StructType([f for f in schemas.CLEAN_SALES.fields if f.name != "run_date"])
+CURATED_STORE = T.StructType([f for f in schemas.CURATED.fields if f.name != "run_date"])
+
+
+def _with_net_key(rows: DataFrame) -> DataFrame:
+    """Distinct raw rows with the net key they clean into."""
+    filled = text.filled("model_text")
+    return rows.select(*SALES_COLUMNS).distinct().select(
+        *SALES_COLUMNS,
+        text.filled("vin").alias("key_vin"),
+        text.filled("option_desc").alias("key_option_desc"),
+        text.model_code(filled).alias("model"),
+        text.model_name(filled).alias("model_name"),
+    )
+
+
+def _in_buckets(spark: SparkSession, path: str, schema: T.StructType, bucket_ids: DataFrame) -> DataFrame:
+    return (spark.read.schema(_stored(schema)).parquet(path)
+            .join(F.broadcast(bucket_ids), BUCKET, "left_semi")
+            .where(~F.col(PLACEHOLDER)).drop(BUCKET, PLACEHOLDER))
+
+
+def merge_sales_batch(batch: DataFrame, seen_path: str, net_path: str, buckets: int = 64) -> DataFrame:
+    """Merge one batch of raw sales rows into the seen and net tables; returns the touched net keys."""
+    spark = batch.sparkSession
+    rows = _with_net_key(batch).checkpoint(eager=True)
+    merge_by_key(rows, seen_path, SALES_COLUMNS, SEEN_SCHEMA, buckets, bucket_key=SEEN_KEY)
+    touched = rows.select(*[F.col(s).alias(k) for s, k in zip(SEEN_KEY, NET_KEY)]).distinct()
+    bucket_ids = rows.select(bucket_of(SEEN_KEY, buckets).alias(BUCKET)).distinct()
+    seen = _in_buckets(spark, seen_path, SEEN_SCHEMA, bucket_ids).select(
+        F.col("key_vin").alias("vin"), "option_quantities", "option_code",
+        F.col("key_option_desc").alias("option_desc"), "model", "model_name", "sales_price")
+    relevant = seen.join(touched, [seen[k].eqNullSafe(touched[k]) for k in NET_KEY], "left_semi")
+    merge_by_key(net_sales(relevant), net_path, NET_KEY, NET_SCHEMA, buckets)
+    return touched
+
+
+def clean_sales_table(spark: SparkSession, net_path: str, run_date) -> DataFrame:
+    """The merged clean sales table, stamped with its run date."""
+    return read_merged(spark, net_path, NET_SCHEMA).withColumn("run_date", run_date_literal(run_date))
+
+
+def recost_touched(touched: DataFrame, net_path: str, curated_path: str, clean_options: DataFrame,
+                   clean_lines: DataFrame, ratio: Decimal = DEFAULT_COST_RATIO, buckets: int = 64,
+                   option_rows: int | None = None, line_rows: int | None = None) -> dict:
+    """Re-cost, re-label and re-curate the touched net keys; the gate decides before any merge.
+
+    All curated rows of a touched key (fan-out copies included) are replaced
+    together; a key whose net price is now null loses its rows.
+    """
+    spark = touched.sparkSession
+    bucket_ids = touched.select(bucket_of(NET_KEY, buckets).alias(BUCKET)).distinct()
+    net = _in_buckets(spark, net_path, NET_SCHEMA, bucket_ids)
+    lines = net.join(touched, [net[k].eqNullSafe(touched[k]) for k in NET_KEY], "left_semi")
+    looked_up = costing.costed_with_lookups(lines, clean_options, ratio, option_rows).checkpoint(eager=True)
+    audit = enforce_gate(cost_audit_counts(looked_up))
+    costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
+    curated = labels.add_profit(labels.enrich(costed, clean_lines, line_rows))
+    merge_by_key(curated, curated_path, NET_KEY, CURATED_STORE, buckets, deletes=touched)
+    return audit
+
+
+def curated_table(spark: SparkSession, curated_path: str, run_date) -> DataFrame:
+    if not _exists(spark, curated_path):
+        return spark.createDataFrame([], schemas.CURATED)
+    return schemas.conform(
+        read_merged(spark, curated_path, CURATED_STORE).withColumn("run_date", run_date_literal(run_date)),
+        schemas.CURATED)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger import schemas
-from optionledger.operators import deliveries, estimates, quality, reports, sales
+from optionledger.operators import deliveries, estimates, mining, quality, reports, sales
 from optionledger.operators.audits import cost_audit_counts as audit_counts
 from optionledger.operators.cleaning import rejected_options
 from optionledger.operators.costing import average_cost
@@ -240,6 +240,29 @@ def sample_curated_by_brand(spark: SparkSession, tables_dir: str, seed: int = 17
     return estimates.bernoulli_sample(_run(spark, tables_dir).curated(), 0.01, seed)
 
 
+# Baskets and models -----------------------------------------------------------
+
+def option_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of up to three options bought together by at least 1% of vehicles."""
+    return mining.option_bundles(_run(spark, tables_dir).clean_sales())
+
+
+def option_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """'Buyers of these options also buy that one' rules with confidence of at least 0.6."""
+    return mining.association_rules(_run(spark, tables_dir).clean_sales())
+
+
+def vehicle_option_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle segments by the mix of options bought."""
+    return mining.vehicle_segments(_run(spark, tables_dir).clean_sales())
+
+
+def material_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated material cost for sold pairs with no cost row, and for held-out pairs."""
+    run = _run(spark, tables_dir)
+    return mining.material_cost_model(run.clean_sales(), run.clean_options())
+
+
 # Data quality ---------------------------------------------------------------
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

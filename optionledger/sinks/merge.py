@@ -46,21 +46,27 @@ def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def merge_by_key(updates: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
-                 buckets: int = 64, deletes: DataFrame | None = None) -> None:
+                 buckets: int = 64, deletes: DataFrame | None = None,
+                 bucket_key: Sequence[str] | None = None) -> None:
     """Upsert ``updates`` (one row per key) into the table at ``path``; remove ``deletes`` keys.
 
-    Keys compare null-safely. Only buckets holding an updated or deleted key
-    are rewritten; a touched bucket left with no rows keeps one empty marker
-    file so that its old rows are replaced too.
+    Keys compare null-safely. Rows are bucketed on ``bucket_key`` (default the
+    key; it must be determined by the key). Only buckets holding an updated
+    or deleted key are rewritten; a touched bucket left with no rows keeps
+    one placeholder row so that its old rows are replaced too.
     """
+    bucket_key = list(bucket_key or key)
     spark = updates.sparkSession
     checkpoint_root(spark)
     cols = [f.name for f in schema.fields]
-    upd = updates.select(*cols).withColumn(PLACEHOLDER, F.lit(False)).withColumn(BUCKET, bucket_of(key, buckets))
-    gone = (deletes.select(*key) if deletes is not None
-            else spark.createDataFrame([], T.StructType([schema[k] for k in key])))
-    changed_keys = upd.select(*key).unionByName(gone)
-    touched = changed_keys.select(bucket_of(key, buckets).alias(BUCKET)).distinct()
+    upd = updates.select(*cols).withColumn(PLACEHOLDER, F.lit(False)).withColumn(
+        BUCKET, bucket_of(bucket_key, buckets))
+    key_cols = list(dict.fromkeys([*key, *bucket_key]))
+    gone = (deletes.select(*key_cols) if deletes is not None
+            else spark.createDataFrame([], T.StructType([schema[k] for k in key_cols])))
+    changed = upd.select(*key_cols).unionByName(gone)
+    changed_keys = changed.select(*key)
+    touched = changed.select(bucket_of(bucket_key, buckets).alias(BUCKET)).distinct()
     if _exists(spark, path):
         current = (spark.read.schema(_stored(schema)).parquet(path)
                    .join(F.broadcast(touched), BUCKET, "left_semi").where(~F.col(PLACEHOLDER)))
