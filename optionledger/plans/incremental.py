@@ -56,9 +56,10 @@ def _with_net_key(rows: DataFrame) -> DataFrame:
 
 
 def _in_buckets(spark: SparkSession, path: str, schema: T.StructType, bucket_ids: DataFrame) -> DataFrame:
+    """Stored rows of the given buckets; the ids (at most the bucket count) prune the folders read."""
+    ids = [r[0] for r in bucket_ids.collect()]
     return (spark.read.schema(_stored(schema)).parquet(path)
-            .join(F.broadcast(bucket_ids), BUCKET, "left_semi")
-            .where(~F.col(PLACEHOLDER)).drop(BUCKET, PLACEHOLDER))
+            .where(F.col(BUCKET).isin(ids)).where(~F.col(PLACEHOLDER)).drop(BUCKET, PLACEHOLDER))
 
 
 def merge_sales_batch(batch: DataFrame, seen_path: str, net_path: str, buckets: int = 64) -> DataFrame:

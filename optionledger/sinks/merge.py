@@ -48,12 +48,15 @@ def read_merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 def merge_by_key(updates: DataFrame, path: str, key: Sequence[str], schema: T.StructType,
                  buckets: int = 64, deletes: DataFrame | None = None,
                  bucket_key: Sequence[str] | None = None) -> None:
-    """Upsert ``updates`` (one row per key) into the table at ``path``; remove ``deletes`` keys.
-
-    Keys compare null-safely. Rows are bucketed on ``bucket_key`` (default the
-    key; it must be determined by the key). Only buckets holding an updated
-    or deleted key are rewritten; a touched bucket left with no rows keeps
-    one placeholder row so that its old rows are replaced too.
+    """Upsert ``updates`` into the table at ``path``, replacing every stored row of their keys.
+
+    Keys compare null-safely; several update rows may share a key (they
+    replace the key's rows together). ``deletes`` lists keys whose rows are
+    removed. Rows are bucketed on ``bucket_key`` (default the key; it must be
+    determined by the key). Only the touched buckets are read and rewritten:
+    their ids (at most ``buckets`` integers) are collected, so the read is
+    pruned to those partition folders. Each touched bucket also gets one
+    placeholder row, so a bucket whose keys were all deleted is replaced too.
     """
     bucket_key = list(bucket_key or key)
     spark = updates.sparkSession
@@ -62,28 +65,26 @@ def merge_by_key(updates: DataFrame, path: str, key: Sequence[str], schema: T.St
     upd = updates.select(*cols).withColumn(PLACEHOLDER, F.lit(False)).withColumn(
         BUCKET, bucket_of(bucket_key, buckets))
     key_cols = list(dict.fromkeys([*key, *bucket_key]))
-    gone = (deletes.select(*key_cols) if deletes is not None
-            else spark.createDataFrame([], T.StructType([schema[k] for k in key_cols])))
-    changed = upd.select(*key_cols).unionByName(gone)
-    changed_keys = changed.select(*key)
-    touched = changed.select(bucket_of(bucket_key, buckets).alias(BUCKET)).distinct()
+    changed = upd.select(*key_cols)
+    if deletes is not None:
+        changed = changed.unionByName(deletes.select(*key_cols))
+    touched = sorted(r[0] for r in changed.select(bucket_of(bucket_key, buckets)).distinct().collect())
+    if not touched:
+        return
+    merged = upd
     if _exists(spark, path):
         current = (spark.read.schema(_stored(schema)).parquet(path)
-                   .join(F.broadcast(touched), BUCKET, "left_semi").where(~F.col(PLACEHOLDER)))
+                   .where(F.col(BUCKET).isin(touched)).where(~F.col(PLACEHOLDER)))
+        changed_keys = changed.select(*key)
         cond = [current[k].eqNullSafe(changed_keys[k]) for k in key]
         kept = current.join(changed_keys, cond, "left_anti").select(*cols, PLACEHOLDER, BUCKET)
         merged = kept.unionByName(upd)
-    else:
-        merged = upd
-    merged = merged.checkpoint(eager=True)
-    present = merged.select(BUCKET).distinct()
-    empty_touched = touched.join(present, BUCKET, "left_anti")
-    placeholders = empty_touched.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(PLACEHOLDER), BUCKET
-    )
+    placeholders = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(PLACEHOLDER),
+        BUCKET)
+    merged = merged.unionByName(placeholders).checkpoint(eager=True)
     (
-        merged.unionByName(placeholders)
-        .repartition(BUCKET)
+        merged.repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
