@@ -1,0 +1,47 @@
+"""A keyed table kept as versions: each write appends the new rows of the keys it changed.
+
+Version ``v`` of a key replaces every row of that key from earlier versions;
+a key can also be removed by a tombstone. Readers resolve the latest version
+per key with one grouped aggregation (combined on the map side), so a write
+costs only the changed keys, never a rewrite of the table. Rewriting a
+version (a replayed batch) replaces just that version's folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "version"
+TOMBSTONE = "_removed"
+
+
+def write_version(rows: DataFrame, path: str, version: int, removed_keys: DataFrame | None = None) -> None:
+    """Store ``rows`` (several per key allowed) and tombstones of ``removed_keys`` as ``version``."""
+    out = rows.withColumn(TOMBSTONE, F.lit(False))
+    if removed_keys is not None:
+        filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+                  if f.name not in removed_keys.columns]
+        gone = removed_keys.select(*removed_keys.columns, *filler, F.lit(True).alias(TOMBSTONE))
+        out = out.unionByName(gone)
+    (
+        out.withColumn(VERSION, F.lit(int(version)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(VERSION)
+        .parquet(path)
+    )
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
+    """Rows of each key's latest version, tombstoned keys left out."""
+    stored = T.StructType(list(schema.fields) + [T.StructField(TOMBSTONE, T.BooleanType()),
+                                                 T.StructField(VERSION, T.IntegerType())])
+    rows = spark.read.schema(stored).parquet(path)
+    latest = rows.groupBy(*key).agg(F.max(VERSION).alias("_latest"))
+    cond = [rows[k].eqNullSafe(latest[k]) for k in key] + [rows[VERSION] == latest["_latest"]]
+    current = rows.join(latest, cond, "left_semi")
+    return current.where(~F.col(TOMBSTONE)).select(*schema.fieldNames())

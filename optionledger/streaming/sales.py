@@ -253,3 +253,57 @@ def run_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoint:
             "revenue"),
     )
     return closed.unionByName(tail)
+
+
+# Daily upsert and incremental costing ---------------------------------------------------
+
+
+def run_incremental(spark: SparkSession, landing: str, root: str, checkpoint: str,
+                    clean_options: DataFrame | None = None, clean_lines: DataFrame | None = None,
+                    ratio: Decimal | None = None, files_per_trigger: int | None = 1,
+                    option_rows: int | None = None, line_rows: int | None = None) -> None:
+    """Merge each landed batch into the clean sales table and, with lookups given, re-curate it.
+
+    The state store keeps the distinct raw rows and each key's running
+    totals, so a batch costs only its own rows. Each batch appends the new
+    totals of the keys it changed to ``root/clean_sales`` as a new version.
+    With ``clean_options`` and ``clean_lines``, the changed keys are also
+    re-costed and re-labelled, the cost audit gates the batch, and their
+    curated rows (fan-out copies included) replace the old ones in
+    ``root/curated``; a key whose net price became null is removed.
+    """
+    from optionledger.operators import costing, labels
+    from optionledger.operators.audits import cost_audit_counts, enforce_gate
+    from optionledger.settings import DEFAULT_COST_RATIO
+    from optionledger.sinks.versions import write_version
+
+    cost_ratio = ratio if ratio is not None else DEFAULT_COST_RATIO
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.checkpoint(eager=True)
+        if clean_options is not None and clean_lines is not None:
+            priced = changed.where(F.col("net_sales_price").isNotNull())
+            looked_up = costing.costed_with_lookups(priced, clean_options, cost_ratio, option_rows)
+            looked_up = looked_up.checkpoint(eager=True)
+            enforce_gate(cost_audit_counts(looked_up))
+            costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
+            curated = labels.add_profit(labels.enrich(costed, clean_lines, line_rows))
+            removed = changed.where(F.col("net_sales_price").isNull()).select(*schemas.NET_KEY)
+            write_version(curated, f"{root}/curated", batch_id, removed)
+        write_version(changed, f"{root}/clean_sales", batch_id)
+
+    netted = net_stream(sales_stream(spark, landing, files_per_trigger))
+    _drain(netted.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
+
+
+def incremental_clean_sales(spark: SparkSession, root: str) -> DataFrame:
+    from optionledger.sinks.versions import read_latest
+
+    return read_latest(spark, f"{root}/clean_sales", NET_SCHEMA, schemas.NET_KEY)
+
+
+def incremental_curated(spark: SparkSession, root: str) -> DataFrame:
+    from optionledger.sinks.versions import read_latest
+
+    store = T.StructType([f for f in schemas.CURATED.fields if f.name != "run_date"])
+    return read_latest(spark, f"{root}/curated", store, schemas.NET_KEY)
