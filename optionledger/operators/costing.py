@@ -87,7 +87,7 @@ def costed_with_lookups(clean_sales: DataFrame, clean_options: DataFrame,
                         ratio: Decimal = DEFAULT_COST_RATIO, option_rows: int | None = None) -> DataFrame:
     """Priced lines with lookups, ``production_cost`` and ``cost_rule`` (for audits)."""
     joined = cost_lookup_columns(priced_lines(clean_sales), clean_options, option_rows)
-    return joined.withColumn("production_cost", rule_cost(ratio)).withColumn("cost_rule", rule_number())
+    return joined.select("*", rule_cost(ratio).alias("production_cost"), rule_number().alias("cost_rule"))
 
 
 def production_cost(clean_sales: DataFrame, clean_options: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionledger import schemas
@@ -21,26 +21,33 @@ def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame, line_rows: int
         F.col("nameplate_code").alias("_code"), "brand", "platform", "nameplate_display"
     )
     joined = costed.join(sized(lines, bound=line_rows), costed["model"] == F.col("_code"), "left")
-    out = joined
-    for name in ("brand", "platform", "nameplate_display"):
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(UNKNOWN)))
-    return out.drop("_code")
+    labelled = {"brand", "platform", "nameplate_display"}
+    return joined.select(
+        *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) if c in labelled else F.col(c)
+          for c in joined.columns if c != "_code"]
+    )
 
 
-def enrich(costed: DataFrame, clean_lines: DataFrame, line_rows: int | None = None) -> DataFrame:
-    """Costed lines with vehicle labels, in the enriched layer's column order (no run date)."""
-    return join_vehicle_lines(costed, clean_lines, line_rows).select(
-        *[f.name for f in schemas.ENRICHED.fields if f.name != "run_date"]
-    )
+def enrich(costed: DataFrame, clean_lines: DataFrame, line_rows: int | None = None,
+           run_date: Column | None = None) -> DataFrame:
+    """Costed lines with vehicle labels in the enriched layer's column order.
+
+    With ``run_date`` the rows are stamped and typed as the enriched layer.
+    """
+    labelled = join_vehicle_lines(costed, clean_lines, line_rows)
+    if run_date is None:
+        return labelled.select(*[f.name for f in schemas.ENRICHED.fields if f.name != "run_date"])
+    return labelled.select(*[
+        (run_date if f.name == "run_date" else F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in schemas.ENRICHED.fields
+    ])
 
 
 def add_profit(enriched: DataFrame) -> DataFrame:
     """Rows whose price and cost are numbers, with ``profit_per_transaction``."""
-    numeric = enriched.where(
-        F.col("net_sales_price").cast("double").isNotNull() & F.col("production_cost").cast("double").isNotNull()
-    )
-    cols = [c for c in numeric.columns if c != "run_date"]
-    tail = ["run_date"] if "run_date" in numeric.columns else []
-    return numeric.select(
+    numeric = F.col("net_sales_price").cast("double").isNotNull() & F.col("production_cost").cast("double").isNotNull()
+    cols = [c for c in enriched.columns if c != "run_date"]
+    tail = ["run_date"] if "run_date" in enriched.columns else []
+    return enriched.where(numeric).select(
         *cols, minus("net_sales_price", "production_cost").alias("profit_per_transaction"), *tail
     )

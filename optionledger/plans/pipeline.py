@@ -50,8 +50,8 @@ class CostingRun:
 
     def clean_sales(self) -> DataFrame:
         """Clean sales layer rows for the run date."""
-        return self._once("clean_sales", lambda: schemas.conform(
-            self._dated(cleaning.clean_sales(self.raw_sales)), schemas.CLEAN_SALES))
+        return self._once("clean_sales", lambda: cleaning.clean_sales(self.raw_sales).select(
+            "*", run_date_literal(self.run_date).alias("run_date")))
 
     def clean_options(self) -> DataFrame:
         return self._once("clean_options", lambda: schemas.conform(
@@ -90,13 +90,11 @@ class CostingRun:
             self.costed(), self.clean_vehicle_lines(), self.line_rows()))
 
     def enriched(self) -> DataFrame:
-        return self._once("enriched", lambda: schemas.conform(
-            self._dated(labels.enrich(self.costed(), self.clean_vehicle_lines(), self.line_rows())),
-            schemas.ENRICHED))
+        return self._once("enriched", lambda: labels.enrich(
+            self.costed(), self.clean_vehicle_lines(), self.line_rows(), run_date_literal(self.run_date)))
 
     def curated(self) -> DataFrame:
-        return self._once("curated", lambda: schemas.conform(
-            labels.add_profit(self.enriched()), schemas.CURATED))
+        return self._once("curated", lambda: labels.add_profit(self.enriched()))
 
 
 def production_cost_rules(run: CostingRun) -> DataFrame:
