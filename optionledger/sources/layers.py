@@ -32,14 +32,18 @@ def _raw_reader(spark: SparkSession, path: str, schema: T.StructType):
     )
 
 
-def _check_folder_values(df: DataFrame) -> None:
-    """Validate every partition folder name from file metadata, without reading data."""
-    seen: set[str] = set()
-    for name in df.inputFiles():
-        for part in name.split("/"):
-            if part.startswith("run_date="):
-                seen.add(part[len("run_date="):])
-    for value in seen:
+def _folder_values(spark: SparkSession, path: str) -> list[str]:
+    """The ``run_date=`` folder values directly under ``path`` (one listing, no data files)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/run_date=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    return [s.getPath().getName()[len("run_date="):] for s in statuses if s.isDirectory()]
+
+
+def _check_folder_values(spark: SparkSession, path: str) -> None:
+    """Validate every partition folder name of a layer before reading it."""
+    for value in _folder_values(spark, path):
         try:
             dt.datetime.strptime(value, "%Y%m%d")
         except ValueError as exc:
@@ -57,9 +61,8 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def scan_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All dates of a layer, ``run_date`` typed as a date."""
-    raw = _raw_reader(spark, path, schema)
-    _check_folder_values(raw)
-    return _typed(raw, schema)
+    _check_folder_values(spark, path)
+    return _typed(_raw_reader(spark, path, schema), schema)
 
 
 def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType,
@@ -69,8 +72,8 @@ def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType,
     The filter is on the partition text, so Spark prunes the other folders
     before listing their files. An absent date gives no rows.
     """
+    _check_folder_values(spark, path)
     raw = _raw_reader(spark, path, schema)
-    _check_folder_values(raw)
     if run_date is not None:
         raw = raw.where(F.col("run_date") == F.lit(folder_value(run_date)))
     return _typed(raw, schema)
@@ -95,7 +98,6 @@ def register_external_table(spark: SparkSession, table: str, path: str, schema:
         f"PARTITIONED BY (run_date) LOCATION '{path}' "
         "OPTIONS (pathGlobFilter '*.parquet')"
     )
+    _check_folder_values(spark, path)
     spark.catalog.recoverPartitions(table)
-    raw = spark.table(table)
-    _check_folder_values(raw)
-    return _typed(raw, schema)
+    return _typed(spark.table(table), schema)
