@@ -9,6 +9,7 @@ from optionledger.functions import text
 from optionledger.functions.money import exact_sum, zero_sum
 from optionledger.operators.cleaning import split_model_text
 from optionledger.operators.lookups import sized
+from optionledger.operators.quantiles import lower_quantile
 from optionledger.schemas import NET_KEY
 from optionledger.settings import UNKNOWN
 
@@ -111,14 +112,12 @@ def unit_prices(clean_sales: DataFrame) -> DataFrame:
 def price_outliers(clean_sales: DataFrame, factor: float = 20.0) -> DataFrame:
     """Net lines whose unit price exceeds ``factor`` times the option's lower median.
 
-    The lower median is ``percentile_disc(0.5)``: the smallest unit price with
-    at least half the option's lines at or below it. Its aggregation buffer
-    counts each distinct price once, merged across tasks, so a frequent option
-    costs the number of its distinct prices, not of its lines.
+    The lower median is the smallest unit price with at least half the
+    option's lines at or below it, found exactly without gathering an
+    option's prices in one task (:func:`optionledger.operators.quantiles.lower_quantile`).
     """
     rows = unit_prices(clean_sales)
-    medians = rows.groupBy("option_code").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unit_price)").alias("code_median"))
+    medians = lower_quantile(rows, "option_code", "unit_price", 0.5, "code_median")
     joined = rows.join(sized(medians), "option_code")
     return joined.where(F.col("unit_price") > F.lit(factor) * F.col("code_median")).select(
         "vin", "option_code", "option_desc", "model", "model_name", "net_quantity", "net_sales_price",
