@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from optionledger.functions import text
 from optionledger.functions.validation import cost_text_state, sales_quarantine_reason
@@ -263,5 +262,5 @@ def sales_validation(sales: DataFrame) -> DataFrame:
 __all__ = [
     "duplicate_report", "null_report", "schema_report", "model_text_split", "model_text_anomalies",
     "option_desc_variants", "option_code_counts", "lookup_key_conflicts", "cost_join_fanout",
-    "unmatched_models", "vehicle_line_fanout", "sales_validation", "T",
+    "unmatched_models", "vehicle_line_fanout", "sales_validation",
 ]

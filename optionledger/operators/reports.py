@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from optionledger.functions.money import exact_sum, minus, ratio, zero_sum
+from optionledger.functions.money import minus, ratio, zero_sum
+from optionledger.operators.lookups import sized
 from optionledger.schemas import MONEY, MONEY_WORK
 
 
@@ -128,8 +129,6 @@ def uncosted_options(costed: DataFrame, clean_options: DataFrame) -> DataFrame:
     ).where(F.col("fallback_lines") > 0)
     codes = clean_options.where(F.col("option_code").isNotNull()).select(
         F.col("option_code").alias("_code")).distinct().withColumn("_has", F.lit(True))
-    from optionledger.operators.lookups import sized
-
     joined = per_code.join(sized(codes), per_code["option_code"] == F.col("_code"), "left")
     return joined.select(
         "option_code", "fallback_lines", "fallback_revenue", "fallback_cost", "all_lines",
@@ -193,5 +192,5 @@ __all__ = [
     "profit_totals", "profit_rollup", "cost_by_rule", "cost_by_label", "option_margin",
     "top_profit_options", "vehicle_profit", "top_vehicles_by_profit", "loss_making_lines",
     "uncosted_options", "suspicious_costs", "cost_rule_mix", "row_funnel", "revenue_reconciliation",
-    "exact_sum", "times_count",
+    "times_count",
 ]

@@ -31,6 +31,7 @@ from optionledger.operators.audits import cost_audit_counts, enforce_gate
 from optionledger.operators.cleaning import net_sales
 from optionledger.schemas import NET_KEY, SALES_COLUMNS
 from optionledger.settings import DEFAULT_COST_RATIO
+from optionledger.sinks.layers import materialize
 from optionledger.sinks.merge import BUCKET, PLACEHOLDER, _exists, _stored, bucket_of, merge_by_key, read_merged
 
 # Seen raw rows carry their net key, under these names, so they can be bucketed by it.
@@ -65,7 +66,7 @@ def _in_buckets(spark: SparkSession, path: str, schema: T.StructType, bucket_ids
 def merge_sales_batch(batch: DataFrame, seen_path: str, net_path: str, buckets: int = 64) -> DataFrame:
     """Merge one batch of raw sales rows into the seen and net tables; returns the touched net keys."""
     spark = batch.sparkSession
-    rows = _with_net_key(batch).checkpoint(eager=True)
+    rows = materialize(_with_net_key(batch), "batch")
     merge_by_key(rows, seen_path, SALES_COLUMNS, SEEN_SCHEMA, buckets, bucket_key=SEEN_KEY)
     touched = rows.select(*[F.col(s).alias(k) for s, k in zip(SEEN_KEY, NET_KEY)]).distinct()
     bucket_ids = rows.select(bucket_of(SEEN_KEY, buckets).alias(BUCKET)).distinct()
@@ -94,7 +95,7 @@ def recost_touched(touched: DataFrame, net_path: str, curated_path: str, clean_o
     bucket_ids = touched.select(bucket_of(NET_KEY, buckets).alias(BUCKET)).distinct()
     net = _in_buckets(spark, net_path, NET_SCHEMA, bucket_ids)
     lines = net.join(touched, [net[k].eqNullSafe(touched[k]) for k in NET_KEY], "left_semi")
-    looked_up = costing.costed_with_lookups(lines, clean_options, ratio, option_rows).checkpoint(eager=True)
+    looked_up = materialize(costing.costed_with_lookups(lines, clean_options, ratio, option_rows), "recost")
     audit = enforce_gate(cost_audit_counts(looked_up))
     costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
     curated = labels.add_profit(labels.enrich(costed, clean_lines, line_rows))

@@ -72,3 +72,16 @@ def replace_table(df: DataFrame, path: str, table: str | None = None) -> DataFra
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=path, source="parquet")
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage (a later write may then replace the files ``df``
+    was read from) and lets several consumers share one computation. The
+    folder lives on the cluster's shared checkpoint location.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -19,8 +19,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from optionledger import schemas
 from optionledger.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
+from optionledger.operators import costing, labels
+from optionledger.operators.audits import cost_audit_counts, enforce_gate
 from optionledger.operators.cleaning import net_sales, split_model_text
+from optionledger.settings import DEFAULT_COST_RATIO
+from optionledger.sinks.versions import read_latest, write_version
 from optionledger.schemas import SALES_COLUMNS
+from optionledger.sinks.layers import materialize
 from optionledger.sinks.merge import merge_by_key, read_merged
 
 ARRIVAL_US = "_arrival_us"
@@ -272,19 +277,14 @@ def run_incremental(spark: SparkSession, landing: str, root: str, checkpoint: st
     curated rows (fan-out copies included) replace the old ones in
     ``root/curated``; a key whose net price became null is removed.
     """
-    from optionledger.operators import costing, labels
-    from optionledger.operators.audits import cost_audit_counts, enforce_gate
-    from optionledger.settings import DEFAULT_COST_RATIO
-    from optionledger.sinks.versions import write_version
-
     cost_ratio = ratio if ratio is not None else DEFAULT_COST_RATIO
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.checkpoint(eager=True)
+        changed = materialize(batch, "changed-keys")
         if clean_options is not None and clean_lines is not None:
             priced = changed.where(F.col("net_sales_price").isNotNull())
             looked_up = costing.costed_with_lookups(priced, clean_options, cost_ratio, option_rows)
-            looked_up = looked_up.checkpoint(eager=True)
+            looked_up = materialize(looked_up, "recost")
             enforce_gate(cost_audit_counts(looked_up))
             costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
             curated = labels.add_profit(labels.enrich(costed, clean_lines, line_rows))
@@ -297,13 +297,11 @@ def run_incremental(spark: SparkSession, landing: str, root: str, checkpoint: st
 
 
 def incremental_clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    from optionledger.sinks.versions import read_latest
-
+    """The clean sales table kept by :func:`run_incremental` (latest version of each key)."""
     return read_latest(spark, f"{root}/clean_sales", NET_SCHEMA, schemas.NET_KEY)
 
 
 def incremental_curated(spark: SparkSession, root: str) -> DataFrame:
-    from optionledger.sinks.versions import read_latest
-
+    """The curated rows kept by :func:`run_incremental` (latest version of each key)."""
     store = T.StructType([f for f in schemas.CURATED.fields if f.name != "run_date"])
     return read_latest(spark, f"{root}/curated", store, schemas.NET_KEY)
