@@ -27,6 +27,15 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def count_rows(df: DataFrame, predicates: dict | None = None) -> DataFrame:
+    """All rows and the rows matching each named predicate, counted in one pass (0 on empty input)."""
+    predicates = predicates or {}
+    return df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        *[F.count_if(condition).cast("bigint").alias(name) for name, condition in predicates.items()],
+    )
+
+
 def duplicate_counts(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Rows, distinct rows, repeated groups and rows removed, comparing ``columns``.
 
@@ -260,7 +269,7 @@ def sales_validation(sales: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "duplicate_report", "null_report", "schema_report", "model_text_split", "model_text_anomalies",
+    "count_rows", "duplicate_report", "null_report", "schema_report", "model_text_split", "model_text_anomalies",
     "option_desc_variants", "option_code_counts", "lookup_key_conflicts", "cost_join_fanout",
     "unmatched_models", "vehicle_line_fanout", "sales_validation",
 ]

@@ -19,12 +19,15 @@ from optionledger.functions.dates import folder_value
 from optionledger.session import scratch_folder
 
 
-def _stamped(df: DataFrame, run_date: str | dt.date) -> DataFrame:
-    """Replace ``run_date`` by the folder text of the run date."""
+def stamp_run_date(df: DataFrame, run_date: str | dt.date) -> DataFrame:
+    """Add or replace ``run_date`` as the ``yyyyMMdd`` text of the run date (the folder value)."""
     cols = [c for c in df.columns if c != "run_date"]
     return df.select(*cols, F.lit(folder_value(run_date)).alias("run_date"))
 
 
+_stamped = stamp_run_date
+
+
 def write_layer(df: DataFrame, path: str, run_date: str | dt.date, cluster_by: Sequence[str],
                 keep_history: bool = False) -> None:
     """Publish one run date of a layer.
@@ -85,3 +88,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     df.write.mode("overwrite").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def save_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the managed table ``namespace.table`` with ``df``, creating the namespace if absent."""
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    return spark.table(name)

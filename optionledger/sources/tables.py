@@ -37,3 +37,8 @@ def read_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
         read_option_costs(spark, tables_dir),
         read_vehicle_lines(spark, tables_dir),
     )
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by name, such as one registered over a published layer."""
+    return spark.table(name)
