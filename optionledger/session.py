@@ -50,7 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         current = _join(warehouse, "_checkpoints")
         spark.sparkContext.setCheckpointDir(current)
-        spark.conf.set("spark.checkpoint.dir", current)
+        try:
+            spark.conf.set("spark.checkpoint.dir", current)
+        except Exception:
+            # Some sessions refuse runtime changes of core settings; the
+            # context's checkpoint folder set above is the one jobs read back.
+            pass
     return current
 
 
