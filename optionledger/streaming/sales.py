@@ -57,40 +57,56 @@ def run_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
 
 # Deduplication --------------------------------------------------------------
 
-DEDUP_STATE = T.StructType([T.StructField("last_us", T.LongType())])
-DEDUP_OUTPUT = T.StructType(list(schemas.OPTION_SALES.fields) + [T.StructField(ARRIVAL_US, T.LongType())])
+ROW_KEY = "_row_key"
+DEDUP_STATE = T.StructType([T.StructField("last_us", T.MapType(T.StringType(), T.LongType()))])
+DEDUP_OUTPUT = T.StructType(list(schemas.OPTION_SALES.fields)
+                            + [T.StructField(ARRIVAL_US, T.LongType()), T.StructField(ROW_KEY, T.StringType())])
 
 
-def _dedup_group(window_us: int):
+def _dedup_bucket(window_us: int):
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
+        seen = dict(state.get[0]) if state.exists else {}
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_US, kind="stable")
-        last = state.get[0] if state.exists else None
         keep = []
-        for arrival in pdf[ARRIVAL_US].tolist():
+        for row_key, arrival in zip(pdf[ROW_KEY].tolist(), pdf[ARRIVAL_US].tolist()):
+            last = seen.get(row_key)
             keep.append(last is None or arrival - last > window_us)
-            last = arrival if last is None else max(last, arrival)
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int((last + window_us) // 1000) + 1)
-        yield pdf[keep]
+            seen[row_key] = arrival if last is None else max(last, arrival)
+        # Later rows arrive at or after the watermark; an entry older than the
+        # window before it can no longer drop anything.
+        horizon = state.getCurrentWatermarkMs() * 1000 - window_us
+        seen = {k: v for k, v in seen.items() if v >= horizon}
+        if seen:
+            state.update((seen,))
+            state.setTimeoutTimestamp(int((max(seen.values()) + window_us) // 1000) + 1)
+        else:
+            state.remove()
+        yield pdf[keep].drop(columns=["_bucket"])
 
     return keep_first
 
 
-def dedup_stream(stream: DataFrame, window_days: int = 7) -> DataFrame:
+def dedup_stream(stream: DataFrame, window_days: int = 7, buckets: int = 64) -> DataFrame:
     """Drop a row when an equal row (six sales columns, nulls equal) arrived at most ``window_days`` earlier.
 
-    State holds each distinct row's latest arrival and is dropped once the
-    watermark (the latest arrival seen) is ``window_days`` past it, so state
-    grows with a week of distinct rows, not with history.
+    Rows are compared by an exact canonical text of their six columns. State
+    is kept per hash bucket of that text and holds each distinct row's latest
+    arrival; entries are evicted once the watermark (the latest arrival seen)
+    is ``window_days`` past them, so state grows with a week of distinct
+    rows, not with history. ``buckets`` sets how many groups share the work.
     """
-    keyed = stream.withColumn(ARRIVAL_US, F.unix_micros("ingested_at")).withWatermark("ingested_at", "0 seconds")
-    return keyed.groupBy(*SALES_COLUMNS).applyInPandasWithState(
-        _dedup_group(window_days * MICROS_PER_DAY), DEDUP_OUTPUT, DEDUP_STATE, "append",
+    row_key = F.to_json(F.struct(*[F.col(c) for c in SALES_COLUMNS]))
+    keyed = (stream.withColumn(ARRIVAL_US, F.unix_micros("ingested_at"))
+             .withColumn(ROW_KEY, row_key)
+             .withColumn("_bucket", F.pmod(F.xxhash64(F.col(ROW_KEY)), F.lit(buckets)))
+             .withWatermark("ingested_at", "0 seconds"))
+    return keyed.groupBy("_bucket").applyInPandasWithState(
+        _dedup_bucket(window_days * MICROS_PER_DAY), DEDUP_OUTPUT, DEDUP_STATE, "append",
         GroupStateTimeout.EventTimeTimeout,
-    ).drop(ARRIVAL_US)
+    ).drop(ARRIVAL_US, ROW_KEY)
 
 
 def run_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str,
