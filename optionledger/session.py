@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "optionledger",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session tuned for this workload.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
@@ -32,6 +32,8 @@ def build_session(master: str | None = None, app_name: str = "optionledger",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

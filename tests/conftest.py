@@ -8,7 +8,9 @@ from optionledger.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="optionledger-tests", shuffle_partitions=8)
+    warehouse = tempfile.mkdtemp(prefix="optionledger-warehouse-")
+    session = build_session("local[*]", app_name="optionledger-tests", shuffle_partitions=8,
+                            conf={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="optionledger-tests-")
