@@ -159,6 +159,26 @@ def cost_rule_mix(costed: DataFrame) -> DataFrame:
     ).withColumn("estimated_share", ratio(F.col("rule3") + F.col("rule4"), F.col("lines")))
 
 
+def cost_coverage(costed: DataFrame) -> DataFrame:
+    """Per model: revenue of costed lines split by how the cost was set, and the share on known costs.
+
+    ``exact_revenue`` is costed by an exact cost (rule 2), ``average_revenue``
+    by the option's average (rule 3), ``fallback_revenue`` by the share of the
+    price (rule 4); non-positive lines (rule 1) carry no revenue to cost.
+    ``exact_share`` is exact revenue over all positive revenue, as double.
+    """
+    rule, price = F.col("cost_rule"), F.col("net_sales_price")
+    per_model = costed.groupBy("model").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        zero_sum(F.when(rule == 2, price)).alias("exact_revenue"),
+        zero_sum(F.when(rule == 3, price)).alias("average_revenue"),
+        zero_sum(F.when(rule == 4, price)).alias("fallback_revenue"),
+    )
+    positive = (F.col("exact_revenue").cast(MONEY_WORK) + F.col("average_revenue").cast(MONEY_WORK)
+                + F.col("fallback_revenue").cast(MONEY_WORK))
+    return per_model.withColumn("exact_share", ratio(F.col("exact_revenue"), positive))
+
+
 def times_count(money_col, count_col):
     """Exact ``money x count`` for a whole-number count."""
     return (money_col.cast(MONEY_WORK) * count_col.cast("decimal(10,0)")).cast(MONEY)
@@ -191,6 +211,7 @@ def revenue_reconciliation(stages: Sequence[tuple[str, DataFrame, str]]) -> Data
 __all__ = [
     "profit_totals", "profit_rollup", "cost_by_rule", "cost_by_label", "option_margin",
     "top_profit_options", "vehicle_profit", "top_vehicles_by_profit", "loss_making_lines",
-    "uncosted_options", "suspicious_costs", "cost_rule_mix", "row_funnel", "revenue_reconciliation",
+    "uncosted_options", "suspicious_costs", "cost_rule_mix", "cost_coverage", "row_funnel",
+    "revenue_reconciliation",
     "times_count",
 ]

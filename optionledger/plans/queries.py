@@ -177,6 +177,11 @@ def cost_rule_mix_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cost_rule_mix(_run(spark, tables_dir).costed())
 
 
+def cost_coverage_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model, how much revenue is costed from exact costs, averages or the fallback share."""
+    return reports.cost_coverage(_run(spark, tables_dir).costed())
+
+
 def row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = _run(spark, tables_dir)
     return reports.row_funnel([
