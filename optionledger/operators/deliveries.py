@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optionledger.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, hours_after_midnight, micros_after_midnight
+from optionledger.functions.dates import MICROS_PER_DAY, hours_after_midnight, micros_after_midnight
 from optionledger.operators.lookups import sized
 from optionledger.schemas import SALES_COLUMNS
 
@@ -74,7 +74,3 @@ def latest_delivery(sales: DataFrame) -> DataFrame:
     kept = sales.join(sized(latest), ["source_file", "ingested_at"], "left_semi")
     return kept.select(*sales.columns)
 
-
-def hours_late(ts: str, date: str):
-    return (F.unix_micros(F.col(ts)) - F.unix_date(F.col(date)).cast("long") * MICROS_PER_DAY) / F.lit(
-        float(MICROS_PER_HOUR))

@@ -10,7 +10,8 @@ large layer is split evenly even when a few keys are frequent.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,6 +91,18 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def materialized(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """:func:`materialize` for the duration of a block; the folder is removed afterwards."""
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        _delete_own_folder(spark, folder)
+
+
 def save_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the managed table ``namespace.table`` with ``df``, creating the namespace if absent."""
     spark = df.sparkSession

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from optionledger.session import checkpoint_root
-from optionledger.sinks.layers import materialize
+from optionledger.sinks.layers import materialized
 
 BUCKET = "bucket"
 # Marks the one empty row kept in a bucket whose keys were all deleted.
@@ -83,11 +83,11 @@ def merge_by_key(updates: DataFrame, path: str, key: Sequence[str], schema: T.St
     placeholders = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], F.lit(True).alias(PLACEHOLDER),
         BUCKET)
-    merged = materialize(merged.unionByName(placeholders), "merge")
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    with materialized(merged.unionByName(placeholders), "merge") as snapshot:
+        (
+            snapshot.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )

@@ -25,7 +25,7 @@ from optionledger.operators.cleaning import net_sales, split_model_text
 from optionledger.settings import DEFAULT_COST_RATIO
 from optionledger.sinks.versions import read_latest, write_version
 from optionledger.schemas import SALES_COLUMNS
-from optionledger.sinks.layers import materialize
+from optionledger.sinks.layers import materialized
 from optionledger.sinks.merge import merge_by_key, read_merged
 
 ARRIVAL_US = "_arrival_us"
@@ -295,18 +295,21 @@ def run_incremental(spark: SparkSession, landing: str, root: str, checkpoint: st
     """
     cost_ratio = ratio if ratio is not None else DEFAULT_COST_RATIO
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch, "changed-keys")
-        if clean_options is not None and clean_lines is not None:
-            priced = changed.where(F.col("net_sales_price").isNotNull())
-            looked_up = costing.costed_with_lookups(priced, clean_options, cost_ratio, option_rows)
-            looked_up = materialize(looked_up, "recost")
-            enforce_gate(cost_audit_counts(looked_up))
-            costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
+    def recost(changed: DataFrame, batch_id: int) -> None:
+        priced = changed.where(F.col("net_sales_price").isNotNull())
+        looked_up = costing.costed_with_lookups(priced, clean_options, cost_ratio, option_rows)
+        with materialized(looked_up, "recost") as costed_rows:
+            enforce_gate(cost_audit_counts(costed_rows))
+            costed = costed_rows.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
             curated = labels.add_profit(labels.enrich(costed, clean_lines, line_rows))
             removed = changed.where(F.col("net_sales_price").isNull()).select(*schemas.NET_KEY)
             write_version(curated, f"{root}/curated", batch_id, removed)
-        write_version(changed, f"{root}/clean_sales", batch_id)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch, "changed-keys") as changed:
+            if clean_options is not None and clean_lines is not None:
+                recost(changed, batch_id)
+            write_version(changed, f"{root}/clean_sales", batch_id)
 
     netted = net_stream(sales_stream(spark, landing, files_per_trigger))
     _drain(netted.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
