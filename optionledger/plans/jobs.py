@@ -32,7 +32,7 @@ from optionledger.operators.audits import cost_audit_counts, enforce_gate
 from optionledger.plans.pipeline import CostingRun
 from optionledger.settings import DEFAULT_COST_RATIO
 from optionledger.sinks.files import export_csv
-from optionledger.sinks.layers import replace_table, write_layer
+from optionledger.sinks.layers import materialized, replace_table, write_layer
 from optionledger.sources import landing
 from optionledger.sources.layers import register_external_table, scan_layer, scan_partitioned
 
@@ -114,10 +114,15 @@ def enriched_from_costed(looked_up: DataFrame, clean_lines: DataFrame, run_date)
 
 
 def publish_enriched_costed(looked_up: DataFrame, clean_lines: DataFrame, layout: Layout, run_date) -> DataFrame:
-    """Audit the costed lines, stop on a failed gate, then publish the enriched layer."""
-    enriched, audit = enriched_from_costed(looked_up, clean_lines, run_date)
-    enforce_gate(audit)
-    write_layer(enriched, layout.enriched, run_date, CLUSTER_KEYS["enriched"])
+    """Audit the costed lines, stop on a failed gate, then publish the enriched layer.
+
+    The costed lines are computed once into a snapshot that both the audit
+    and the write read, so the netting and lookups do not run twice.
+    """
+    with materialized(looked_up, "costed") as costed:
+        enriched, audit = enriched_from_costed(costed, clean_lines, run_date)
+        enforce_gate(audit)
+        write_layer(enriched, layout.enriched, run_date, CLUSTER_KEYS["enriched"])
     return scan_partitioned(looked_up.sparkSession, layout.enriched, schemas.ENRICHED, run_date)
 
 
