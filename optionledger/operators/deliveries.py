@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optionledger.functions.dates import MICROS_PER_DAY, hours_after_midnight, micros_after_midnight
-from optionledger.operators.lookups import sized
 from optionledger.schemas import SALES_COLUMNS
 
 
@@ -71,6 +70,8 @@ def redelivered_files(sales: DataFrame) -> DataFrame:
 def latest_delivery(sales: DataFrame) -> DataFrame:
     """Rows of each file's latest delivery, all columns unchanged."""
     latest = sales.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
-    kept = sales.join(sized(latest), ["source_file", "ingested_at"], "left_semi")
+    # One row per landing file; adaptive execution broadcasts it when its
+    # measured size allows, without a separate counting pass over the sales.
+    kept = sales.join(latest, ["source_file", "ingested_at"], "left_semi")
     return kept.select(*sales.columns)
 

@@ -1,8 +1,11 @@
 """Joins of the large sales side to small lookup tables.
 
-A lookup is broadcast only after its row count has been measured and found
+A lookup table (costs, averages, vehicle lines) is broadcast only after its
+row count, or the row count of the table it derives from, has been found
 within a bound; a larger lookup is joined by shuffle, where adaptive
 execution can still split skewed keys. The sales side is never broadcast.
+Joins between two aggregates of the sales lines are left to adaptive
+execution, which measures the smaller side at run time before broadcasting.
 """
 
 from __future__ import annotations

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from optionledger.functions import text
 from optionledger.functions.money import exact_sum, zero_sum
 from optionledger.operators.cleaning import split_model_text
-from optionledger.operators.lookups import sized
 from optionledger.operators.quantiles import lower_quantile
 from optionledger.schemas import NET_KEY
 from optionledger.settings import UNKNOWN
@@ -55,7 +54,9 @@ def option_attach_rate(clean_sales: DataFrame) -> DataFrame:
     per_option = rows.groupBy("model", "option_code").agg(
         F.count_distinct("vin").cast("bigint").alias("vehicles"))
     per_model = rows.groupBy("model").agg(F.count_distinct("vin").cast("bigint").alias("model_vehicles"))
-    joined = per_option.join(sized(per_model), "model")
+    # Both sides come from the sales lines; adaptive execution measures the
+    # per-model side at run time and broadcasts it only if it is small.
+    joined = per_option.join(per_model, "model")
     return joined.select(
         "model", "option_code", "vehicles", "model_vehicles",
         (F.col("vehicles") / F.col("model_vehicles")).cast("double").alias("attach_rate"),
@@ -118,7 +119,7 @@ def price_outliers(clean_sales: DataFrame, factor: float = 20.0) -> DataFrame:
     """
     rows = unit_prices(clean_sales)
     medians = lower_quantile(rows, "option_code", "unit_price", 0.5, "code_median")
-    joined = rows.join(sized(medians), "option_code")
+    joined = rows.join(medians, "option_code")
     return joined.where(F.col("unit_price") > F.lit(factor) * F.col("code_median")).select(
         "vin", "option_code", "option_desc", "model", "model_name", "net_quantity", "net_sales_price",
         "unit_price", "code_median",
