@@ -59,10 +59,10 @@ def redelivered_files(sales: DataFrame) -> DataFrame:
         F.min("_n").alias("_lo"),
         F.max("_n").alias("_hi"),
     )
-    verdict = per_row.join(per_file.select("source_file", "deliveries"), "source_file").groupBy(
+    same_copies = per_row.join(per_file.select("source_file", "deliveries"), "source_file").groupBy(
         "source_file"
     ).agg(F.bool_and((F.col("_in") == F.col("deliveries")) & (F.col("_lo") == F.col("_hi"))).alias("identical"))
-    return per_file.join(verdict, "source_file", "left").select(
+    return per_file.join(same_copies, "source_file", "left").select(
         "source_file", "deliveries", "first_rows", "last_rows", F.coalesce("identical", F.lit(True)).alias("identical")
     )
 

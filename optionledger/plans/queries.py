@@ -77,7 +77,7 @@ def production_cost_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cost_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule counts and the quality gate verdict in one row."""
+    """Rule counts and the quality gate decision in one row."""
     return audit_counts(_run(spark, tables_dir).costed_with_lookups())
 
 

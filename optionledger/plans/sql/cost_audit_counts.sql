@@ -1,4 +1,4 @@
--- Rule counts of the costed lines and the gate verdict.
+-- Rule counts of the costed lines and the gate decision.
 , counts AS (
   SELECT count(*) AS priced_rows,
          count(*) FILTER (WHERE net_sales_price <= 0) AS rule1_rows,
