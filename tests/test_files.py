@@ -154,3 +154,28 @@ def test_empty_input(spark, workdir):
     assert audit["priced_rows"] == 0 and audit["rule1_rows"] == 0 and audit["gate_passed"] is True
     layout = jobs.Layout(os.path.join(workdir, "out"))
     assert jobs.publish_run(run, layout).count() == 0
+
+
+def test_layers_are_range_clustered(spark, small_tables, workdir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        layout = jobs.Layout(os.path.join(workdir, "out"))
+        jobs.publish_run(CostingRun.from_tables(spark, small_tables), layout)
+    finally:
+        spark.conf.set(key, before)
+    for folder in (layout.enriched, layout.curated, layout.clean_sales):
+        ranges = []
+        for name in glob.glob(folder + "/run_date=*/*.parquet"):
+            rows = pq.read_table(name, columns=["vin", "option_code"]).to_pylist()
+            keys = sorted((r["vin"], r["option_code"] or "") for r in rows)
+            if keys:
+                ranges.append((keys[0], keys[-1]))
+        ranges.sort()
+        assert len(ranges) > 1
+        assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
