@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optionledger.functions import text
-from optionledger.functions.money import exact_sum, zero_sum
+from optionledger.functions.money import exact_sum, minus, zero_sum
+from optionledger.functions.money import ratio as share
+from optionledger.operators import costing, labels
 from optionledger.operators.cleaning import split_model_text
 from optionledger.operators.quantiles import lower_quantile
-from optionledger.schemas import NET_KEY
-from optionledger.settings import UNKNOWN
+from optionledger.schemas import NET_KEY, SALES_COLUMNS
+from optionledger.settings import DEFAULT_COST_RATIO, UNKNOWN
 
 
 def reversal_summary(clean_sales: DataFrame) -> DataFrame:
@@ -124,3 +126,34 @@ def price_outliers(clean_sales: DataFrame, factor: float = 20.0) -> DataFrame:
         "vin", "option_code", "option_desc", "model", "model_name", "net_quantity", "net_sales_price",
         "unit_price", "code_median",
     )
+
+
+def margin_by_extract_month(raw_sales: DataFrame, clean_options: DataFrame, clean_lines: DataFrame,
+                            ratio=None, option_rows: int | None = None, line_rows: int | None = None) -> DataFrame:
+    """Revenue, cost, profit and margin per option code and month of first extract.
+
+    A net line's month is that of the earliest extract date among the raw
+    rows netted into it. The date rides along the deduplication (earliest
+    copy) and the netting (earliest row) as one more aggregate, so the lines
+    are costed and labelled exactly as curated rows, fan-out included.
+    """
+    deduped = raw_sales.groupBy(*SALES_COLUMNS).agg(F.min("extract_date").alias("_first"))
+    filled_text = text.filled("model_text")
+    split = deduped.select(
+        text.filled("vin").alias("vin"), "option_quantities", "option_code",
+        text.filled("option_desc").alias("option_desc"), text.model_code(filled_text).alias("model"),
+        text.model_name(filled_text).alias("model_name"), "sales_price", "_first")
+    netted = split.groupBy(*NET_KEY).agg(
+        F.sum("option_quantities").cast("bigint").alias("net_quantity"),
+        exact_sum("sales_price").alias("net_sales_price"),
+        F.min("_first").alias("first_extract"))
+    looked_up = costing.costed_with_lookups(netted, clean_options, ratio or DEFAULT_COST_RATIO, option_rows)
+    labelled = labels.join_vehicle_lines(looked_up, clean_lines, line_rows)
+    profit = minus("net_sales_price", "production_cost")
+    per_month = labelled.groupBy(F.trunc("first_extract", "month").alias("month"), "option_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        zero_sum("net_sales_price").alias("revenue"),
+        zero_sum("production_cost").alias("cost"),
+        zero_sum(profit).alias("profit"),
+    )
+    return per_month.withColumn("margin", share(F.col("profit"), F.col("revenue")))

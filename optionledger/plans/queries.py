@@ -225,6 +225,13 @@ def revenue_by_extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.revenue_by_extract_month(tables.read_option_sales(spark, tables_dir))
 
 
+def margin_by_extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost, profit and margin per option code and month of first extract."""
+    run = _run(spark, tables_dir)
+    return sales.margin_by_extract_month(run.raw_sales, run.clean_options(), run.clean_vehicle_lines(),
+                                         run.ratio, run.option_rows(), run.line_rows())
+
+
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.price_outliers(_run(spark, tables_dir).clean_sales())
 
