@@ -27,3 +27,21 @@ def test_merges_equal_rebuild(spark, workdir):
                                    buckets=4)
     assert _same(incremental.clean_sales_table(spark, net, run.run_date), run.clean_sales())
     assert _same(incremental.curated_table(spark, curated, run.run_date), run.curated())
+
+
+def test_scratch_folders_are_removed_after_use(spark, workdir):
+    import glob
+
+    from optionledger.session import checkpoint_root
+    from optionledger.sinks.layers import replace_table
+    from optionledger.sinks.merge import merge_by_key
+
+    sales, _, _ = golden.frames(spark)
+    scratch = os.path.join(checkpoint_root(spark).replace("file:", ""), "optionledger")
+    before = set(glob.glob(os.path.join(scratch, "*")))
+    replace_table(sales, os.path.join(workdir, "raw"))
+    table = incremental.NET_SCHEMA
+    rows = CostingRun(*golden.frames(spark)).clean_sales().drop("run_date")
+    merge_by_key(rows, os.path.join(workdir, "net"), incremental.NET_KEY, table, buckets=4)
+    after = set(glob.glob(os.path.join(scratch, "*")))
+    assert after == before
