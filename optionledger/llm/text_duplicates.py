@@ -39,6 +39,9 @@ COMMON_COST = 3
 # Texts of so many candidates are looked up by broadcasting their ids (8 bytes each); more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
+# Numbers of 64 bits in a set's sketch.
+SKETCH = 8
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _RANDOM = np.random.default_rng(20240229)
@@ -159,16 +162,25 @@ def segment_keys(shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """``n_shingles`` and ``node`` of every row; equal sets are the same node."""
+    """``n_shingles``, ``node`` and ``sketch`` of every row; equal sets are the same node."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_node(s) for s in sets], pa.int64())], names=["doc_id", "n_shingles", "node"])
+                 pa.array([_node(s) for s in sets], pa.int64()),
+                 pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "node", "sketch"])
+
+    return docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, sketch array<long>")
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, node long")
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit per bucket of shingles: whether their number is odd. Sets differ in at least as many elements as bits."""
+    buckets = (shingles >> np.uint64(20)) % np.uint64(64 * SKETCH)
+    odd = np.bincount(buckets.astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -248,6 +260,12 @@ def _similar_sizes(a: str, b: str) -> F.Column:
     return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
 
 
+def _sketches_allow(a: str, b: str, a_size: str, b_size: str) -> F.Column:
+    """Whether sketches differ in no more bits than similar sets of these sizes do in elements."""
+    bits = sum(F.bit_count(F.get(F.col(a), F.lit(i)).bitwiseXOR(F.get(F.col(b), F.lit(i)))) for i in range(SKETCH))
+    return (100 + MIN_PERCENT) * bits <= (100 - MIN_PERCENT) * (F.col(a_size) + F.col(b_size))
+
+
 def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of near-duplicate texts.
 
@@ -285,7 +303,7 @@ def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str
     components = connected_components(links)
 
     # Then all that share a key and are not connected yet.
-    rest = _unconnected(probes, shared, components).checkpoint()
+    rest = _unconnected(probes, shared, components, members).checkpoint()
     if rest.limit(1).count():
         links = links.union(_verified(rest, named, members)).checkpoint()
         components = connected_components(links)
@@ -300,8 +318,11 @@ def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _unconnected(probes: DataFrame, shared: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of nodes of different components that share a key.
+_HOLDER = ("node", "size", "component", "sketch")
+
+
+def _unconnected(probes: DataFrame, shared: DataFrame, components: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of nodes of different components that share a key and may be similar by their sketches.
 
     Per key, members of its largest component are not paired with each other:
     only the others meet all members.
@@ -318,10 +339,11 @@ def _unconnected(probes: DataFrame, shared: DataFrame, components: DataFrame) ->
     largest = holders.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top"),
                                          F.min("component").alias("low"), F.max("component").alias("high"))
     largest = largest.where("low < high").select("key", F.col("top.component").alias("top"))
-    holders = holders.join(largest, "key").checkpoint()
-    others = holders.where("component <> top").select(
-        "key", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("x"))
-    every = holders.select("key", F.col("node").alias("b"), F.col("size").alias("b_size"),
-                           F.col("component").alias("y"))
-    pairs = others.join(every, "key").where((F.col("x") != F.col("y")) & _similar_sizes("a_size", "b_size"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sketches = members.groupBy("node").agg(F.first("sketch").alias("sketch"))
+    holders = holders.join(largest, "key").join(sketches, "node").checkpoint()
+    others = holders.where("component <> top").select("key", *[F.col(c).alias(f"a_{c}") for c in _HOLDER])
+    every = holders.select("key", *[F.col(c).alias(f"b_{c}") for c in _HOLDER])
+    pairs = others.join(every, "key").where(
+        (F.col("a_component") != F.col("b_component")) & _similar_sizes("a_size", "b_size")
+        & _sketches_allow("a_sketch", "b_sketch", "a_size", "b_size"))
+    return pairs.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
