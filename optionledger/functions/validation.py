@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 from optionledger.schemas import MONEY
 
 # A cost text is a number when, after trimming spaces, it is an optional minus
-# sign and digits with at most one decimal point.
-COST_NUMBER_PATTERN = r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# sign and digits with at most one decimal point. ``\z`` is the very end: ``$``
+# would also match before a final line break.
+COST_NUMBER_PATTERN = r"\A-?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def cost_text_state(material_cost: str | Column = "material_cost") -> Column:
-    """'empty' for null or blank text, 'number' for a valid number, else 'bad'."""
+    """'empty' for null or blank text, 'number' for a valid number, else 'bad'.
+
+    A number with more digits than money can hold is bad.
+    """
     col = F.col(material_cost) if isinstance(material_cost, str) else material_cost
     trimmed = F.trim(col)
     return (
         F.when(col.isNull() | (trimmed == ""), F.lit("empty"))
-        .when(trimmed.rlike(COST_NUMBER_PATTERN), F.lit("number"))
+        .when(cost_value(col).isNotNull(), F.lit("number"))
         .otherwise(F.lit("bad"))
     )
 
 
 def cost_value(material_cost: str | Column = "material_cost") -> Column:
-    """The exact decimal of a valid cost text, null for null or blank text."""
+    """The exact decimal of a valid cost text, null for any other."""
     col = F.col(material_cost) if isinstance(material_cost, str) else material_cost
     trimmed = F.trim(col)
-    return F.when(trimmed.rlike(COST_NUMBER_PATTERN), trimmed.cast(MONEY))
+    return F.when(trimmed.rlike(COST_NUMBER_PATTERN), trimmed.try_cast(MONEY))
 
 
 def cost_reject_reason(overflow: str | Column = "overflow",

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionledger.functions.money import mean_rounded, times_ratio
-from optionledger.operators.lookups import left_lookup
 from optionledger.settings import DEFAULT_COST_RATIO
 
 LINE_COLUMNS = ["vin", "option_code", "option_desc", "model", "model_name", "net_quantity", "net_sales_price"]
@@ -47,18 +46,15 @@ def average_cost(clean_options: DataFrame) -> DataFrame:
     )
 
 
-def cost_lookup_columns(lines: DataFrame, clean_options: DataFrame, option_rows: int | None = None) -> DataFrame:
+def cost_lookup_columns(lines: DataFrame, clean_options: DataFrame) -> DataFrame:
     """Lines with ``material_cost`` (one row per matching cost row) and ``avg_material_cost``.
 
-    ``option_rows`` bounds both lookups (the averages have at most one row per
-    cost row); when it is not given the cost rows are counted once.
+    Spark picks the join strategy from the lookups' sizes.
     """
-    if option_rows is None:
-        option_rows = clean_options.count()
     exact = clean_options.select("model", "option_code", "material_cost")
     averages = average_cost(clean_options).select("option_code", "avg_material_cost")
-    with_exact = left_lookup(lines, exact, ["model", "option_code"], bound=option_rows)
-    return left_lookup(with_exact, averages, ["option_code"], bound=option_rows)
+    with_exact = lines.join(exact, ["model", "option_code"], "left")
+    return with_exact.join(averages, ["option_code"], "left")
 
 
 def rule_number() -> Column:
@@ -84,15 +80,15 @@ def rule_cost(ratio: Decimal = DEFAULT_COST_RATIO) -> Column:
 
 
 def costed_with_lookups(clean_sales: DataFrame, clean_options: DataFrame,
-                        ratio: Decimal = DEFAULT_COST_RATIO, option_rows: int | None = None) -> DataFrame:
+                        ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
     """Priced lines with lookups, ``production_cost`` and ``cost_rule`` (for audits)."""
-    joined = cost_lookup_columns(priced_lines(clean_sales), clean_options, option_rows)
+    joined = cost_lookup_columns(priced_lines(clean_sales), clean_options)
     return joined.select("*", rule_cost(ratio).alias("production_cost"), rule_number().alias("cost_rule"))
 
 
 def production_cost(clean_sales: DataFrame, clean_options: DataFrame,
-                    ratio: Decimal = DEFAULT_COST_RATIO, option_rows: int | None = None) -> DataFrame:
+                    ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
     """Priced net lines with ``production_cost`` and the ``cost_rule`` that set it."""
-    return costed_with_lookups(clean_sales, clean_options, ratio, option_rows).select(
+    return costed_with_lookups(clean_sales, clean_options, ratio).select(
         *LINE_COLUMNS, "production_cost", "cost_rule"
     )

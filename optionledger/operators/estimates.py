@@ -46,9 +46,12 @@ def heavy_option_codes(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly.
 
-    The draw is a hash of the row's values and the seed, so the same seed and
+    The draw is a hash of the row's values, the seed and the number of the copy
+    among equal rows. So equal rows are drawn one by one, and the same seed and
     rows give the same sample whatever the partitioning or task order.
     """
-    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    draw = F.xxhash64(F.lit(seed), F.col("_copy"), *[F.col(c) for c in df.columns])
     unit = (F.pmod(draw, F.lit(1 << 30)).cast("double") / float(1 << 30))
-    return df.where(unit < F.lit(fraction))
+    return rows.where(unit < F.lit(fraction)).select(*df.columns)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from optionledger import schemas
 from optionledger.functions.money import minus
-from optionledger.operators.lookups import sized
 from optionledger.settings import UNKNOWN
 
 
-def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame, line_rows: int | None = None) -> DataFrame:
+def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame) -> DataFrame:
     """Add brand, platform and display name by exact model code.
 
     Every matching vehicle line repeats the row; no match keeps it once.
@@ -20,7 +19,7 @@ def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame, line_rows: int
     lines = clean_lines.select(
         F.col("nameplate_code").alias("_code"), "brand", "platform", "nameplate_display"
     )
-    joined = costed.join(sized(lines, bound=line_rows), costed["model"] == F.col("_code"), "left")
+    joined = costed.join(lines, costed["model"] == F.col("_code"), "left")
     labelled = {"brand", "platform", "nameplate_display"}
     return joined.select(
         *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) if c in labelled else F.col(c)
@@ -28,13 +27,13 @@ def join_vehicle_lines(costed: DataFrame, clean_lines: DataFrame, line_rows: int
     )
 
 
-def enrich(costed: DataFrame, clean_lines: DataFrame, line_rows: int | None = None,
+def enrich(costed: DataFrame, clean_lines: DataFrame,
            run_date: Column | None = None) -> DataFrame:
     """Costed lines with vehicle labels in the enriched layer's column order.
 
     With ``run_date`` the rows are stamped and typed as the enriched layer.
     """
-    labelled = join_vehicle_lines(costed, clean_lines, line_rows)
+    labelled = join_vehicle_lines(costed, clean_lines)
     if run_date is None:
         return labelled.select(*[f.name for f in schemas.ENRICHED.fields if f.name != "run_date"])
     return labelled.select(*[

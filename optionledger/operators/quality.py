@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from optionledger.functions import text
 from optionledger.functions.validation import cost_text_state, sales_quarantine_reason
-from optionledger.operators.lookups import sized
 from optionledger.operators.reports import times_count
 from optionledger.functions.money import zero_sum
 from optionledger.schemas import SALES_COLUMNS
@@ -229,7 +228,7 @@ def cost_join_fanout(priced: DataFrame, clean_options: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("matches"),
         F.count_distinct("material_cost").cast("bigint").alias("distinct_costs"),
     ).where(F.col("matches") >= 2)
-    joined = priced.join(sized(per_key), ["model", "option_code"], "inner")
+    joined = priced.join(per_key, ["model", "option_code"], "inner")
     return joined.select(
         "vin", "option_code", "option_desc", "model", "model_name", "net_sales_price", "matches",
         "distinct_costs", times_count(F.col("net_sales_price"), F.col("matches") - 1).alias("extra_revenue"),
@@ -240,7 +239,7 @@ def unmatched_models(priced: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Models of priced lines with no vehicle line, and the revenue they carry."""
     codes = raw_lines.where(F.col("nameplate_code").isNotNull()).select(
         F.col("nameplate_code").alias("model")).distinct()
-    missing = priced.join(sized(codes), "model", "left_anti")
+    missing = priced.join(codes, "model", "left_anti")
     return missing.groupBy("model").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         zero_sum("net_sales_price").alias("revenue"),
@@ -252,11 +251,11 @@ def vehicle_line_fanout(costed: DataFrame, raw_lines: DataFrame) -> DataFrame:
     repeated = raw_lines.where(F.col("nameplate_code").isNotNull()).groupBy(
         F.col("nameplate_code").alias("model")
     ).agg(F.count(F.lit(1)).cast("bigint").alias("matches")).where(F.col("matches") >= 2)
-    per_model = costed.join(sized(repeated), "model", "left_semi").groupBy("model").agg(
+    per_model = costed.join(repeated, "model", "left_semi").groupBy("model").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         zero_sum("net_sales_price").alias("_revenue"),
     )
-    joined = per_model.join(sized(repeated), "model", "inner")
+    joined = per_model.join(repeated, "model", "inner")
     return joined.select(
         "model", "matches", "lines", (F.col("lines") * (F.col("matches") - 1)).cast("bigint").alias("extra_rows"),
         times_count(F.col("_revenue"), F.col("matches") - 1).alias("extra_revenue"),

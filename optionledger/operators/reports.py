@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionledger.functions.money import minus, ratio, zero_sum
-from optionledger.operators.lookups import sized
 from optionledger.schemas import MONEY, MONEY_WORK
 
 
@@ -129,7 +128,7 @@ def uncosted_options(costed: DataFrame, clean_options: DataFrame) -> DataFrame:
     ).where(F.col("fallback_lines") > 0)
     codes = clean_options.where(F.col("option_code").isNotNull()).select(
         F.col("option_code").alias("_code")).distinct().withColumn("_has", F.lit(True))
-    joined = per_code.join(sized(codes), per_code["option_code"] == F.col("_code"), "left")
+    joined = per_code.join(codes, per_code["option_code"] == F.col("_code"), "left")
     return joined.select(
         "option_code", "fallback_lines", "fallback_revenue", "fallback_cost", "all_lines",
         F.coalesce(F.col("_has"), F.lit(False)).alias("has_cost_row"),

@@ -129,7 +129,7 @@ def price_outliers(clean_sales: DataFrame, factor: float = 20.0) -> DataFrame:
 
 
 def margin_by_extract_month(raw_sales: DataFrame, clean_options: DataFrame, clean_lines: DataFrame,
-                            ratio=None, option_rows: int | None = None, line_rows: int | None = None) -> DataFrame:
+                            ratio=None) -> DataFrame:
     """Revenue, cost, profit and margin per option code and month of first extract.
 
     A net line's month is that of the earliest extract date among the raw
@@ -147,8 +147,8 @@ def margin_by_extract_month(raw_sales: DataFrame, clean_options: DataFrame, clea
         F.sum("option_quantities").cast("bigint").alias("net_quantity"),
         exact_sum("sales_price").alias("net_sales_price"),
         F.min("_first").alias("first_extract"))
-    looked_up = costing.costed_with_lookups(netted, clean_options, ratio or DEFAULT_COST_RATIO, option_rows)
-    labelled = labels.join_vehicle_lines(looked_up, clean_lines, line_rows)
+    looked_up = costing.costed_with_lookups(netted, clean_options, ratio or DEFAULT_COST_RATIO)
+    labelled = labels.join_vehicle_lines(looked_up, clean_lines)
     profit = minus("net_sales_price", "production_cost")
     per_month = labelled.groupBy(F.trunc("first_extract", "month").alias("month"), "option_code").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

@@ -84,8 +84,7 @@ def clean_sales_table(spark: SparkSession, net_path: str, run_date) -> DataFrame
 
 
 def recost_touched(touched: DataFrame, net_path: str, curated_path: str, clean_options: DataFrame,
-                   clean_lines: DataFrame, ratio: Decimal = DEFAULT_COST_RATIO, buckets: int = 64,
-                   option_rows: int | None = None, line_rows: int | None = None) -> dict:
+                   clean_lines: DataFrame, ratio: Decimal = DEFAULT_COST_RATIO, buckets: int = 64) -> dict:
     """Re-cost, re-label and re-curate the touched net keys; the gate decides before any merge.
 
     All curated rows of a touched key (fan-out copies included) are replaced
@@ -95,10 +94,10 @@ def recost_touched(touched: DataFrame, net_path: str, curated_path: str, clean_o
     bucket_ids = touched.select(bucket_of(NET_KEY, buckets).alias(BUCKET)).distinct()
     net = _in_buckets(spark, net_path, NET_SCHEMA, bucket_ids)
     lines = net.join(touched, [net[k].eqNullSafe(touched[k]) for k in NET_KEY], "left_semi")
-    looked_up = materialize(costing.costed_with_lookups(lines, clean_options, ratio, option_rows), "recost")
+    looked_up = materialize(costing.costed_with_lookups(lines, clean_options, ratio), "recost")
     audit = enforce_gate(cost_audit_counts(looked_up))
     costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
-    curated = labels.add_profit(labels.enrich(costed, clean_lines, line_rows))
+    curated = labels.add_profit(labels.enrich(costed, clean_lines))
     merge_by_key(curated, curated_path, NET_KEY, CURATED_STORE, buckets, deletes=touched)
     return audit
 

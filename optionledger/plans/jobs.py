@@ -106,21 +106,23 @@ def publish_clean_vehicle_lines(run: CostingRun, layout: Layout) -> DataFrame:
     return scan_partitioned(spark, layout.clean_vehicle_lines, schemas.CLEAN_VEHICLE_LINES, run.run_date)
 
 
-def enriched_from_costed(looked_up: DataFrame, clean_lines: DataFrame, run_date) -> tuple[DataFrame, DataFrame]:
+def enriched_from_costed(looked_up: DataFrame, clean_lines: DataFrame, run_date,
+                         ratio: Decimal = DEFAULT_COST_RATIO) -> tuple[DataFrame, DataFrame]:
     """Enriched rows and the cost audit from costed lines that still carry their lookups."""
     costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
     enriched = labels.enrich(costed, clean_lines).withColumn("run_date", run_date_literal(run_date))
-    return schemas.conform(enriched, schemas.ENRICHED), cost_audit_counts(looked_up)
+    return schemas.conform(enriched, schemas.ENRICHED), cost_audit_counts(looked_up, ratio)
 
 
-def publish_enriched_costed(looked_up: DataFrame, clean_lines: DataFrame, layout: Layout, run_date) -> DataFrame:
+def publish_enriched_costed(looked_up: DataFrame, clean_lines: DataFrame, layout: Layout, run_date,
+                            ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
     """Audit the costed lines, stop on a failed gate, then publish the enriched layer.
 
     The costed lines are computed once into a snapshot that both the audit
     and the write read, so the netting and lookups do not run twice.
     """
     with materialized(looked_up, "costed") as costed:
-        enriched, audit = enriched_from_costed(costed, clean_lines, run_date)
+        enriched, audit = enriched_from_costed(costed, clean_lines, run_date, ratio)
         enforce_gate(audit)
         write_layer(enriched, layout.enriched, run_date, CLUSTER_KEYS["enriched"])
     return scan_partitioned(looked_up.sparkSession, layout.enriched, schemas.ENRICHED, run_date)
@@ -130,7 +132,7 @@ def publish_enriched(clean_sales: DataFrame, clean_options: DataFrame, clean_lin
                      layout: Layout, run_date, ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
     """Cost the clean lines, audit them, stop on a failed gate, then publish the enriched layer."""
     looked_up = costing.costed_with_lookups(clean_sales, clean_options, ratio)
-    return publish_enriched_costed(looked_up, clean_lines, layout, run_date)
+    return publish_enriched_costed(looked_up, clean_lines, layout, run_date, ratio)
 
 
 def publish_curated(enriched: DataFrame, layout: Layout, run_date, table: str | None = None,

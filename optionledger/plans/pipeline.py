@@ -65,19 +65,13 @@ class CostingRun:
             self._dated(cleaning.clean_vehicle_lines(self.raw_lines)), schemas.CLEAN_VEHICLE_LINES))
 
     # Lookup sizes: the raw row counts bound every lookup derived from them.
-    def option_rows(self) -> int:
-        return self._once("option_rows", self.raw_options.count)
-
-    def line_rows(self) -> int:
-        return self._once("line_rows", self.raw_lines.count)
-
     # Costing ------------------------------------------------------------
     def priced(self) -> DataFrame:
         return costing.priced_lines(self.clean_sales())
 
     def costed_with_lookups(self) -> DataFrame:
         return self._once("costed_lookups", lambda: costing.costed_with_lookups(
-            self.clean_sales(), self.clean_options(), self.ratio, self.option_rows()))
+            self.clean_sales(), self.clean_options(), self.ratio))
 
     def costed(self) -> DataFrame:
         """Priced net lines with production cost and the rule that set it."""
@@ -87,11 +81,11 @@ class CostingRun:
     def labelled(self) -> DataFrame:
         """Costed lines with vehicle labels, ``cost_rule`` kept."""
         return self._once("labelled", lambda: labels.join_vehicle_lines(
-            self.costed(), self.clean_vehicle_lines(), self.line_rows()))
+            self.costed(), self.clean_vehicle_lines()))
 
     def enriched(self) -> DataFrame:
         return self._once("enriched", lambda: labels.enrich(
-            self.costed(), self.clean_vehicle_lines(), self.line_rows(), run_date_literal(self.run_date)))
+            self.costed(), self.clean_vehicle_lines(), run_date_literal(self.run_date)))
 
     def curated(self) -> DataFrame:
         return self._once("curated", lambda: labels.add_profit(self.enriched()))

@@ -229,7 +229,7 @@ def margin_by_extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, cost, profit and margin per option code and month of first extract."""
     run = _run(spark, tables_dir)
     return sales.margin_by_extract_month(run.raw_sales, run.clean_options(), run.clean_vehicle_lines(),
-                                         run.ratio, run.option_rows(), run.line_rows())
+                                         run.ratio)
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +286,9 @@ def null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.schema_report(*tables.read_inputs(spark, tables_dir))
+    # The files' own columns, not the expected ones.
+    return quality.schema_report(*[spark.read.parquet(tables.table_path(tables_dir, name))
+                                   for name in ("option_sales", "option_costs", "vehicle_lines")])
 
 
 def non_numeric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

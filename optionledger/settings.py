@@ -12,7 +12,3 @@ DEFAULT_COST_RATIO = Decimal("0.45")
 
 # Label written wherever a text field is missing.
 UNKNOWN = "Unknown"
-
-# Largest lookup table (rows) that joins may broadcast. Larger lookups fall
-# back to a shuffled join that adaptive execution can still re-plan.
-MAX_BROADCAST_ROWS = 2_000_000

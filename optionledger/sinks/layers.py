@@ -38,6 +38,10 @@ def write_layer(df: DataFrame, path: str, run_date: str | dt.date, cluster_by: S
     others (dynamic partition overwrite: the new folder is swapped in when the
     job commits, so a failed or repeated run never doubles or loses rows).
     """
+    if keep_history and df.isEmpty():
+        # Without rows no date would be overwritten: an empty file takes the place of the date's old rows.
+        df.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{path}/run_date={folder_value(run_date)}")
+        return
     out = _stamped(df, run_date)
     if cluster_by:
         out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in cluster_by])

@@ -65,9 +65,6 @@ DEDUP_OUTPUT = T.StructType(list(schemas.OPTION_SALES.fields)
 
 def _dedup_bucket(window_us: int):
     def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         seen = dict(state.get[0]) if state.exists else {}
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_US, kind="stable")
         keep = []
@@ -75,15 +72,10 @@ def _dedup_bucket(window_us: int):
             last = seen.get(row_key)
             keep.append(last is None or arrival - last > window_us)
             seen[row_key] = arrival if last is None else max(last, arrival)
-        # Later rows arrive at or after the watermark; an entry older than the
-        # window before it can no longer drop anything.
-        horizon = state.getCurrentWatermarkMs() * 1000 - window_us
-        seen = {k: v for k, v in seen.items() if v >= horizon}
-        if seen:
-            state.update((seen,))
-            state.setTimeoutTimestamp(int((max(seen.values()) + window_us) // 1000) + 1)
-        else:
-            state.remove()
+        # One window back an entry still drops rows of the latest arrival; the
+        # second one covers files that land up to a window out of order.
+        horizon = max(seen.values()) - 2 * window_us
+        state.update(({k: v for k, v in seen.items() if v >= horizon},))
         yield pdf[keep].drop(columns=["_bucket"])
 
     return keep_first
@@ -94,18 +86,18 @@ def dedup_stream(stream: DataFrame, window_days: int = 7, buckets: int = 64) ->
 
     Rows are compared by an exact canonical text of their six columns. State
     is kept per hash bucket of that text and holds each distinct row's latest
-    arrival; entries are evicted once the watermark (the latest arrival seen)
-    is ``window_days`` past them, so state grows with a week of distinct
-    rows, not with history. ``buckets`` sets how many groups share the work.
+    arrival; entries are evicted once an arrival in the bucket is two windows
+    past them, so state grows with two weeks of distinct rows, not with
+    history. No row is dropped for landing late or out of order. ``buckets``
+    sets how many groups share the work.
     """
     row_key = F.to_json(F.struct(*[F.col(c) for c in SALES_COLUMNS]))
     keyed = (stream.withColumn(ARRIVAL_US, F.unix_micros("ingested_at"))
              .withColumn(ROW_KEY, row_key)
-             .withColumn("_bucket", F.pmod(F.xxhash64(F.col(ROW_KEY)), F.lit(buckets)))
-             .withWatermark("ingested_at", "0 seconds"))
+             .withColumn("_bucket", F.pmod(F.xxhash64(F.col(ROW_KEY)), F.lit(buckets))))
     return keyed.groupBy("_bucket").applyInPandasWithState(
         _dedup_bucket(window_days * MICROS_PER_DAY), DEDUP_OUTPUT, DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     ).drop(ARRIVAL_US, ROW_KEY)
 
 
@@ -145,6 +137,8 @@ def run_net(spark: SparkSession, landing: str, table: str, checkpoint: str,
 
 # Late file alerts ----------------------------------------------------------------
 
+# Files of one arrival may land in several batches.
+ARRIVAL_DELAY = "1 hour"
 ALERT_COLUMNS = ["source_file", "extract_date", "ingested_at", "rows", "hours_late"]
 
 
@@ -163,10 +157,10 @@ def _alerts(grouped: DataFrame) -> DataFrame:
 def alert_stream(stream: DataFrame, min_hours: int = 48) -> DataFrame:
     """One alert per late delivery, emitted once the next delivery has arrived.
 
-    A delivery shares one arrival time, so the watermark on arrival (no delay)
-    closes it as soon as a later arrival is seen.
+    A delivery shares one arrival time, so it is complete once an arrival more
+    than ``ARRIVAL_DELAY`` later is seen. Deliveries on time count for that too.
     """
-    late = _late_rows(stream, min_hours).withWatermark("ingested_at", "0 seconds")
+    late = _late_rows(stream.withWatermark("ingested_at", ARRIVAL_DELAY), min_hours)
     grouped = late.groupBy("source_file", "extract_date", "ingested_at").agg(F.count(F.lit(1)).alias("rows"))
     return _alerts(grouped)
 
@@ -227,8 +221,14 @@ def _revenue_group(close_days: int):
             yield pd.DataFrame([{"extract_date": day, "kind": "late", "on_time_rows": 0,
                                  "late_rows": late, "revenue": Decimal(0)}])
             return
+        if watermark_us >= close_us:
+            # Late rows came in the very batch that closes the date.
+            state.remove()
+            yield pd.DataFrame([{"extract_date": day, "kind": "closed", "on_time_rows": on_time,
+                                 "late_rows": late, "revenue": total}])
+            return
         state.update((on_time, late, str(total)))
-        state.setTimeoutTimestamp(close_us // 1000 - 1)
+        state.setTimeoutTimestamp(max(close_us // 1000 - 1, state.getCurrentWatermarkMs() + 1))
 
     return per_date
 
@@ -240,7 +240,7 @@ def revenue_stream(stream: DataFrame, close_days: int = 8) -> DataFrame:
     of a closed date arriving later are emitted as 'late' counts.
     """
     keyed = stream.select("extract_date", "sales_price", F.unix_micros("ingested_at").alias(ARRIVAL_US),
-                          "ingested_at").withWatermark("ingested_at", "0 seconds")
+                          "ingested_at").withWatermark("ingested_at", ARRIVAL_DELAY)
     return keyed.groupBy("extract_date").applyInPandasWithState(
         _revenue_group(close_days), REVENUE_OUTPUT, REVENUE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
@@ -281,8 +281,7 @@ def run_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoint:
 
 def run_incremental(spark: SparkSession, landing: str, root: str, checkpoint: str,
                     clean_options: DataFrame | None = None, clean_lines: DataFrame | None = None,
-                    ratio: Decimal | None = None, files_per_trigger: int | None = 1,
-                    option_rows: int | None = None, line_rows: int | None = None) -> None:
+                    ratio: Decimal | None = None, files_per_trigger: int | None = 1) -> None:
     """Merge each landed batch into the clean sales table and, with lookups given, re-curate it.
 
     The state store keeps the distinct raw rows and each key's running
@@ -297,11 +296,11 @@ def run_incremental(spark: SparkSession, landing: str, root: str, checkpoint: st
 
     def recost(changed: DataFrame, batch_id: int) -> None:
         priced = changed.where(F.col("net_sales_price").isNotNull())
-        looked_up = costing.costed_with_lookups(priced, clean_options, cost_ratio, option_rows)
+        looked_up = costing.costed_with_lookups(priced, clean_options, cost_ratio)
         with materialized(looked_up, "recost") as costed_rows:
-            enforce_gate(cost_audit_counts(costed_rows))
+            enforce_gate(cost_audit_counts(costed_rows, cost_ratio))
             costed = costed_rows.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
-            curated = labels.add_profit(labels.enrich(costed, clean_lines, line_rows))
+            curated = labels.add_profit(labels.enrich(costed, clean_lines))
             removed = changed.where(F.col("net_sales_price").isNull()).select(*schemas.NET_KEY)
             write_version(curated, f"{root}/curated", batch_id, removed)
 
