@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from optionledger.llm.lookups import sized
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -25,8 +27,6 @@ BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 # Bits that hold a word's place in its text; the rest of the 64 are its window's hash.
 PLACE_BITS = 26
-# Trusted documents the target model is counted on; the corpus model counts every document.
-TRUSTED_DOCUMENTS = 20_000
 # Occurrences added to a bucket's seen and expected trusted counts.
 SMOOTHING = 8
 # Mean log-likelihood ratio per n-gram that a document must reach.
@@ -135,9 +135,9 @@ def judge_quality(docs: DataFrame, corpus: DataFrame, trusted_ids: DataFrame, id
     """``docs`` with their statistics, ``ratio`` and the verdict ``kept``.
 
     ``corpus`` is counted as a whole. The trusted text is that of its rows
-    whose id is in ``trusted_ids`` (column ``id_column``), of which at most
-    ``TRUSTED_DOCUMENTS`` are taken, chosen by a hash. ``base_failed`` marks fewer
-    than 50 words, or more than half of the words in repeated windows.
+    whose id is in ``trusted_ids`` (column ``id_column``), all of them.
+    ``base_failed`` marks fewer than 50 words, or more than half of the words
+    in repeated windows.
 
     A null or empty text fails. Repeated rows are judged alike, a null id is
     judged but never trusted, and other columns are passed through except
@@ -145,11 +145,11 @@ def judge_quality(docs: DataFrame, corpus: DataFrame, trusted_ids: DataFrame, id
     trusted rows leave the verdict to the two rules.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    ids = trusted_ids.select(F.col(id_column).alias("_trusted_id")).where("_trusted_id is not null").distinct()
-    trusted = F.broadcast(ids.orderBy(F.xxhash64("_trusted_id"), "_trusted_id").limit(TRUSTED_DOCUMENTS))
-    marked = corpus.select(F.col(id_column).alias("_id"), _hashes(_words(text)).alias("word_hashes"))
-    marked = marked.join(trusted, marked["_id"] == trusted["_trusted_id"], "left")
-    ratios = _ratios(_bucket_counts(marked, F.col("_trusted_id").isNotNull()))
+    trusted = sized(trusted_ids.select(F.col(id_column).alias("_trusted_id")).where("_trusted_id is not null").distinct())
+    marked = corpus.select(F.col(id_column).alias("_id"), text.alias("_text")) \
+        .join(trusted, F.col("_id") == F.col("_trusted_id"), "left")
+    hashed = marked.select("_trusted_id", _hashes(_words(F.col("_text"))).alias("word_hashes"))
+    ratios = _ratios(_bucket_counts(hashed, F.col("_trusted_id").isNotNull()))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
 
     out = text_statistics(docs, text_column)

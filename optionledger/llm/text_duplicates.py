@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from optionledger.llm.components import connected_components
+from optionledger.llm.lookups import sized
 
 SHINGLE_WORDS = 5
 # Links need an intersection of at least this share of the union, in percent.
@@ -36,8 +37,6 @@ MIN_PERCENT = 75
 MARGIN = 7
 # Cost of a key of a single shingle, which many texts may share, beyond the one of its row.
 COMMON_COST = 3
-# Texts of so many candidates are looked up by broadcasting their ids (8 bytes each); more are joined by shuffle.
-BROADCAST_IDS = 2_000_000
 
 # Numbers of 64 bits in a set's sketch.
 SKETCH = 8
@@ -228,9 +227,7 @@ def _key_rows(parts: list[tuple[np.ndarray, int, int, int]]) -> pa.RecordBatch:
 def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
     """Of candidate pairs ``a``, ``b`` of nodes, those that are similar."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    wanted = sized(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
