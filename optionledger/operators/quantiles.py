@@ -1,11 +1,9 @@
 """Exact order statistics per group without sending a group to one task.
 
-The values of each group are first counted (copies collapse on the map
-side), then range-partitioned on (group, value): the sampled boundaries
-split a group with many distinct values over several tasks. Each task sums
-its share of every group; a running total over those per-task sums (at most
-one row per task and group) gives every slice its offset, and a running
-count inside each slice finds the value at the wanted rank.
+A fixed-size sketch first brackets the wanted rank of each group between two
+of its values. Then every row is counted: below the bracket, above it, or under
+its own value inside it. These counts are combined on the map side, so what
+is sorted per group is the few distinct values inside the bracket.
 """
 
 from __future__ import annotations
@@ -13,22 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The sketch misses a rank by at most one in so many rows.
+ACCURACY = 10_000
+# Distance of the bracket's ends from the wanted rank, in such misses.
+MARGIN = 3
+
 
 def lower_quantile(df: DataFrame, group: str, value: str, q: float = 0.5, name: str = "quantile") -> DataFrame:
     """Per group, the smallest value with at least ``q`` of the group's rows at or below it.
 
     Null values are ignored. Returns one row per group: ``group`` and ``name``.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(group, value).withColumn("_slice", F.spark_partition_id())
-    per_slice = ranged.groupBy(group, "_slice").agg(F.sum("_c").alias("_slice_n"))
-    before = F.sum("_slice_n").over(Window.partitionBy(group).orderBy("_slice")) - F.col("_slice_n")
-    totals = F.sum("_slice_n").over(Window.partitionBy(group))
-    offsets = per_slice.select(group, "_slice", before.alias("_before"), totals.alias("_n"))
-    running = F.sum("_c").over(
-        Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    located = ranged.withColumn("_upto", running).join(offsets, [group, "_slice"])
+    rows = df.where(F.col(value).isNotNull() & F.col(group).isNotNull()).select(group, value)
+    number = F.col(value).cast("double")
+    ends = [max(0.0, q - MARGIN / ACCURACY), min(1.0, q + MARGIN / ACCURACY)]
+    brackets = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"),
+                                       F.percentile_approx(number, ends, ACCURACY).alias("_ends"))
+    place = F.when(number < F.get("_ends", F.lit(0)), -1).when(number > F.get("_ends", F.lit(1)), 1).otherwise(0)
+    placed = rows.join(brackets, group).withColumn("_place", place)
+    counts = placed.groupBy(group, "_n", "_place", F.when(F.col("_place") == 0, F.col(value)).alias(name)).agg(
+        F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(group).orderBy("_place", name))
     rank = F.ceil(F.col("_n") * F.lit(q))
-    reached = F.col("_before") + F.col("_upto")
-    hit = located.where((reached >= rank) & (reached - F.col("_c") < rank))
-    return hit.select(group, F.col(value).alias(name))
+    return counts.withColumn("_upto", upto).where(
+        (F.col("_upto") >= rank) & (F.col("_upto") - F.col("_c") < rank)).select(group, name)

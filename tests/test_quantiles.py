@@ -10,8 +10,8 @@ from optionledger.operators.quantiles import lower_quantile
 
 
 @pytest.fixture(autouse=True)
-def many_slices(spark):
-    """Keep small range partitions apart so several slices per group are exercised."""
+def many_partitions(spark):
+    """Keep small partitions apart, so a group's counts come from several tasks."""
     key = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
@@ -44,9 +44,13 @@ def test_matches_sorted_rank(spark, q):
     assert got == want
 
 
-def test_hot_group_spans_several_slices(spark):
-    df = spark.range(20000).select(F.lit("hot").alias("grp"), (F.col("id") % 5000).cast("double").alias("v"))
-    counts = df.groupBy("grp", "v").count().repartitionByRange("grp", "v")
-    slices = counts.select(F.spark_partition_id().alias("p")).distinct().count()
-    assert slices > 1
-    assert lower_quantile(df, "grp", "v").first().quantile == 2499.0
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_hot_group_with_a_million_values(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        df = spark.range(20000).select(F.lit("hot").alias("grp"), (F.col("id") % 5000).cast("double").alias("v"))
+        assert lower_quantile(df, "grp", "v").first().quantile == 2499.0
+        many = spark.range(1_200_001).select(F.lit("hot").alias("grp"), (F.col("id") / 7).alias("v"))
+        assert lower_quantile(many, "grp", "v").first().quantile == 600_000 / 7
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
