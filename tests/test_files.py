@@ -62,12 +62,16 @@ def test_options_csv_lenient(spark, workdir):
            'L100,A1,"two\nlines, ""quoted""",12.5\n'
            "L100,A2,short\n"
            'L100,A3,"",7,spare\n'
-           "L100,A4,,\n")
+           "L100,A4,,\n"
+           'L100,A5,"a, ""b""",7,,"x, y",z\n'
+           'L100,A6,d,7,""\n')
     rows = {r.option_code: r for r in landing.read_options_csv(spark, folder).collect()}
     assert rows["A1"].option_desc == 'two\nlines, "quoted"' and rows["A1"].material_cost == "12.5"
     assert rows["A2"].material_cost is None and rows["A2"].overflow is None
     assert rows["A3"].option_desc == "" and rows["A3"].overflow == "spare"
     assert rows["A4"].option_desc is None and rows["A4"].material_cost is None
+    assert rows["A4"].overflow is None and rows["A6"].overflow == ""
+    assert rows["A5"].option_desc == 'a, "b"' and rows["A5"].overflow == ',"x, y",z'
 
 
 def test_vehicle_lines_by_position(spark, workdir):
