@@ -7,15 +7,11 @@ the last run stopped.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from optionledger import schemas
 from optionledger.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
@@ -28,9 +24,6 @@ from optionledger.schemas import SALES_COLUMNS
 from optionledger.sinks.layers import materialized
 from optionledger.sinks.merge import merge_by_key, read_merged
 
-ARRIVAL_US = "_arrival_us"
-MILLIS_PER_DAY = MICROS_PER_DAY // 1000
-
 
 def sales_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed sales files as a stream, oldest file first, with the declared schema."""
@@ -57,55 +50,54 @@ def run_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
 
 # Deduplication --------------------------------------------------------------
 
-ROW_KEY = "_row_key"
-DEDUP_STATE = T.StructType([T.StructField("last_us", T.MapType(T.StringType(), T.LongType()))])
-DEDUP_OUTPUT = T.StructType(list(schemas.OPTION_SALES.fields)
-                            + [T.StructField(ARRIVAL_US, T.LongType()), T.StructField(ROW_KEY, T.StringType())])
-
-
-def _dedup_bucket(window_us: int):
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = dict(state.get[0]) if state.exists else {}
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(ARRIVAL_US, kind="stable")
-        keep = []
-        for row_key, arrival in zip(pdf[ROW_KEY].tolist(), pdf[ARRIVAL_US].tolist()):
-            last = seen.get(row_key)
-            keep.append(last is None or arrival - last > window_us)
-            seen[row_key] = arrival if last is None else max(last, arrival)
-        # One window back an entry still drops rows of the latest arrival; the
-        # second one covers files that land up to a window out of order.
-        horizon = max(seen.values()) - 2 * window_us
-        state.update(({k: v for k, v in seen.items() if v >= horizon},))
-        yield pdf[keep].drop(columns=["_bucket"])
-
-    return keep_first
-
-
-def dedup_stream(stream: DataFrame, window_days: int = 7, buckets: int = 64) -> DataFrame:
-    """Drop a row when an equal row (six sales columns, nulls equal) arrived at most ``window_days`` earlier.
-
-    Rows are compared by an exact canonical text of their six columns. State
-    is kept per hash bucket of that text and holds each distinct row's latest
-    arrival; entries are evicted once an arrival in the bucket is two windows
-    past them, so state grows with two weeks of distinct rows, not with
-    history. No row is dropped for landing late or out of order. ``buckets``
-    sets how many groups share the work.
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per distinct six sales columns and arrival time; copies collapse before they are shuffled."""
+    landed = F.min(F.struct("source_file", "extract_date")).alias("_landed")
+    return rows.groupBy(*SALES_COLUMNS, "ingested_at").agg(landed).select(
+        *SALES_COLUMNS, "_landed.source_file", "_landed.extract_date", "ingested_at")
+
+
+def without_repeats(arrived: DataFrame, seen: DataFrame, window_days: int = 7) -> DataFrame:
+    """Rows of ``arrived`` without an equal row (six sales columns, nulls equal) at most ``window_days`` earlier.
+
+    Both are :func:`first_copies`. Earlier rows count whether they were kept
+    or not, and a row in ``seen`` also stands for those that arrive with it.
     """
-    row_key = F.to_json(F.struct(*[F.col(c) for c in SALES_COLUMNS]))
-    keyed = (stream.withColumn(ARRIVAL_US, F.unix_micros("ingested_at"))
-             .withColumn(ROW_KEY, row_key)
-             .withColumn("_bucket", F.pmod(F.xxhash64(F.col(ROW_KEY)), F.lit(buckets))))
-    return keyed.groupBy("_bucket").applyInPandasWithState(
-        _dedup_bucket(window_days * MICROS_PER_DAY), DEDUP_OUTPUT, DEDUP_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    ).drop(ARRIVAL_US, ROW_KEY)
+    both = seen.withColumn("_new", F.lit(False)).unionByName(arrived.withColumn("_new", F.lit(True)))
+    before = F.lag("ingested_at").over(Window.partitionBy(*SALES_COLUMNS).orderBy("ingested_at", "_new"))
+    gap = F.unix_micros("ingested_at") - F.unix_micros("_before")
+    repeated = F.coalesce(gap <= window_days * MICROS_PER_DAY, F.lit(False))
+    return both.withColumn("_before", before).where(F.col("_new") & ~repeated).drop("_new", "_before")
 
 
 def run_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str,
               files_per_trigger: int | None = None, window_days: int = 7) -> DataFrame:
-    deduped = dedup_stream(sales_stream(spark, landing, files_per_trigger), window_days)
-    _drain(deduped.writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
-    return spark.read.schema(schemas.OPTION_SALES).parquet(table)
+    """Landed rows without those that repeat a row of the last ``window_days``.
+
+    Each batch is compared with the rows seen before it. They are stored by
+    arrival day below the checkpoint, so a batch reads only the days that
+    its window reaches. A batch that is run again replaces its own rows.
+    """
+    seen_path = f"{checkpoint}/seen"
+    day = F.floor(F.unix_micros("ingested_at") / MICROS_PER_DAY).cast("int")
+    stored = T.StructType([*schemas.OPTION_SALES.fields, T.StructField("batch", T.LongType()),
+                           T.StructField("day", T.IntegerType())])
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        with materialized(first_copies(batch), "arrived") as arrived:
+            days = arrived.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+            seen = arrived.limit(0)
+            if batch_id and days["first"] is not None:
+                seen = batch.sparkSession.read.schema(stored).parquet(seen_path).where(
+                    (F.col("batch") < batch_id) & F.col("day").between(days["first"] - window_days, days["last"])
+                ).select(*arrived.columns)
+            without_repeats(arrived, seen, window_days).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+            # Few files per day, and several for a large one.
+            arrived.withColumn("day", day).hint("rebalance", "day").write.mode("overwrite") \
+                .partitionBy("day").parquet(f"{seen_path}/batch={batch_id}")
+
+    _drain(sales_stream(spark, landing, files_per_trigger).writeStream.foreachBatch(keep), checkpoint)
+    return spark.read.schema(schemas.OPTION_SALES).parquet(table).select(*schemas.OPTION_SALES.fieldNames())
 
 
 # Running net sales ------------------------------------------------------------
@@ -184,96 +176,57 @@ def run_late_file_alerts(spark: SparkSession, landing: str, table: str, checkpoi
 
 # Daily revenue --------------------------------------------------------------------
 
-REVENUE_OUTPUT = T.StructType([
+REVENUE = T.StructType([
     T.StructField("extract_date", T.DateType()),
-    T.StructField("kind", T.StringType()),
     T.StructField("on_time_rows", T.LongType()),
     T.StructField("late_rows", T.LongType()),
     T.StructField("revenue", schemas.MONEY),
+    T.StructField("last_arrival", T.TimestampType()),
+    T.StructField("batch", T.LongType()),
 ])
-REVENUE_STATE = T.StructType([
-    T.StructField("on_time", T.LongType()),
-    T.StructField("late", T.LongType()),
-    T.StructField("revenue", T.StringType()),
-])
 
 
-def _revenue_group(close_days: int):
-    def per_date(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        day = key[0]
-        close_us = (day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY + close_days * MICROS_PER_DAY
-        if state.hasTimedOut:
-            on_time, late, revenue = state.get
-            state.remove()
-            yield pd.DataFrame([{"extract_date": day, "kind": "closed", "on_time_rows": on_time,
-                                 "late_rows": late, "revenue": Decimal(revenue)}])
-            return
-        on_time, late, revenue = (state.get if state.exists else (0, 0, "0"))
-        total = Decimal(revenue)
-        for pdf in batches:
-            arrivals = pdf[ARRIVAL_US]
-            mask = arrivals < close_us
-            on_time += int(mask.sum())
-            late += int((~mask).sum())
-            total += sum((v for v in pdf.loc[mask, "sales_price"] if v is not None), Decimal(0))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if not state.exists and watermark_us >= close_us:
-            yield pd.DataFrame([{"extract_date": day, "kind": "late", "on_time_rows": 0,
-                                 "late_rows": late, "revenue": Decimal(0)}])
-            return
-        if watermark_us >= close_us:
-            # Late rows came in the very batch that closes the date.
-            state.remove()
-            yield pd.DataFrame([{"extract_date": day, "kind": "closed", "on_time_rows": on_time,
-                                 "late_rows": late, "revenue": total}])
-            return
-        state.update((on_time, late, str(total)))
-        state.setTimeoutTimestamp(max(close_us // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-
-    return per_date
-
-
-def revenue_stream(stream: DataFrame, close_days: int = 8) -> DataFrame:
-    """Per extract date: on-time rows and revenue, emitted once when the date closes.
-
-    A date closes when arrivals pass its 00:00 UTC plus ``close_days``; rows
-    of a closed date arriving later are emitted as 'late' counts.
+def _closing(close_days: int):
+    """Microsecond at which an extract date closes."""
+    return (F.unix_date("extract_date").cast("long") + close_days) * F.lit(MICROS_PER_DAY)
+
+
+def daily_revenue(sales: DataFrame, close_days: int = 8) -> DataFrame:
+    """Per extract date: on-time and late rows, the revenue of on-time ones and the last arrival.
+
+    A row is on time if it arrived before its date closed, at 00:00 UTC
+    ``close_days`` later. That depends on the row alone, so the figures of a
+    closed date stay as they are, but for its late rows.
     """
-    keyed = stream.select("extract_date", "sales_price", F.unix_micros("ingested_at").alias(ARRIVAL_US),
-                          "ingested_at").withWatermark("ingested_at", ARRIVAL_DELAY)
-    return keyed.groupBy("extract_date").applyInPandasWithState(
-        _revenue_group(close_days), REVENUE_OUTPUT, REVENUE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    on_time = F.coalesce(F.unix_micros("ingested_at") < _closing(close_days), F.lit(False))
+    revenue = F.coalesce(F.sum(F.when(on_time, F.col("sales_price"))), F.lit(Decimal(0)))
+    return sales.where(F.col("extract_date").isNotNull()).groupBy("extract_date").agg(
+        F.count_if(on_time).alias("on_time_rows"), F.count_if(~on_time).alias("late_rows"),
+        revenue.cast(schemas.MONEY).alias("revenue"), F.max("ingested_at").alias("last_arrival"))
 
 
 def run_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
                       files_per_trigger: int | None = None, close_days: int = 8,
                       finalize: bool = True) -> DataFrame:
-    """Final revenue per extract date: closed results plus late counts.
+    """Revenue per closed extract date, with the rows that came too late for it.
 
-    ``finalize`` computes the dates still open at the end of a backfill from
-    the landed rows; a date with any emitted result is never recomputed.
+    The stream keeps one row of totals per extract date and writes them after
+    each batch; the last batch's are read. A date is reported from its closing
+    on, when an arrival has passed it. ``finalize`` also reports the dates
+    still open, as at the end of a backfill.
     """
-    _drain(revenue_stream(sales_stream(spark, landing, files_per_trigger), close_days)
-           .writeStream.format("parquet").outputMode("append").option("path", table), checkpoint)
-    emitted = spark.read.schema(REVENUE_OUTPUT).parquet(table)
-    closed = emitted.groupBy("extract_date").agg(
-        F.sum("on_time_rows").cast("bigint").alias("on_time_rows"),
-        F.sum("late_rows").cast("bigint").alias("late_rows"),
-        F.sum("revenue").cast(schemas.MONEY).alias("revenue"),
-    )
+
+    def keep(totals: DataFrame, batch_id: int) -> None:
+        totals.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    totals = daily_revenue(sales_stream(spark, landing, files_per_trigger), close_days)
+    _drain(totals.writeStream.outputMode("complete").foreachBatch(keep), checkpoint)
+    written = spark.read.schema(REVENUE).parquet(table)
+    newest = written.agg(F.max("batch").alias("batch"), F.max(F.unix_micros("last_arrival")).alias("arrival")).first()
+    dates = written.where(F.col("batch") == F.lit(newest["batch"]))
     if not finalize:
-        return closed
-    landed = spark.read.schema(schemas.OPTION_SALES).parquet(landing)
-    open_rows = landed.join(closed.select("extract_date"), "extract_date", "left_anti")
-    on_time = (F.unix_micros("ingested_at")
-               < F.unix_date("extract_date").cast("long") * F.lit(MICROS_PER_DAY) + F.lit(close_days * MICROS_PER_DAY))
-    tail = open_rows.groupBy("extract_date").agg(
-        F.count_if(on_time).cast("bigint").alias("on_time_rows"),
-        F.count_if(~on_time).cast("bigint").alias("late_rows"),
-        F.coalesce(F.sum(F.when(on_time, F.col("sales_price"))), F.lit(Decimal(0))).cast(schemas.MONEY).alias(
-            "revenue"),
-    )
-    return closed.unionByName(tail)
+        dates = dates.where(_closing(close_days) <= F.lit(newest["arrival"]))
+    return dates.select("extract_date", "on_time_rows", "late_rows", "revenue")
 
 
 # Daily upsert and incremental costing ---------------------------------------------------

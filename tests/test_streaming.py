@@ -63,3 +63,22 @@ def test_running_net(spark, workdir):
     net = streaming.run_net(spark, landing, f"{workdir}/net", f"{workdir}/c5", files_per_trigger=1, buckets=4)
     got = sorted((r.vin, r.option_code, r.net_quantity, r.net_sales_price) for r in net.collect())
     assert got == [("V1", "A1", 1, Decimal("10")), ("V2", "B2", 1, Decimal("5")), ("V3", "C3", 1, Decimal("7"))]
+
+
+def test_late_rows_and_ties_across_restarts(spark, workdir):
+    """One delivery per run. Rows arriving together in separate files are kept, repeats of them are not."""
+    day2, tie = dt.date(2026, 3, 20), dt.datetime(2026, 3, 21, 1, 0, 0, 500, tzinfo=UTC)
+    closing = dt.datetime(2026, 3, 29, 1, 0, tzinfo=UTC)
+    deliveries = [[_row("V1", "A1", "10", "f1", day2, tie)],
+                  [_row("V2", "A1", "4", "f2", day2, tie), _row("V1", "A1", "10", "f2", day2, tie)],
+                  [_row("V3", "A1", "1", "f3", day2, closing), _row("V3", "A1", "2", "f3", closing.date(), closing)]]
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schemas.OPTION_SALES).coalesce(1).write.parquet(f"{workdir}/landing/d{i}")
+        landing = f"{workdir}/landing/d*/*.parquet"
+        kept = streaming.run_dedup(spark, landing, f"{workdir}/dedup", f"{workdir}/c1")
+        closed = streaming.run_daily_revenue(spark, landing, f"{workdir}/rev", f"{workdir}/c2", finalize=False)
+        if i < 2:
+            assert closed.count() == 0
+    assert sorted((r.vin, r.source_file, r.sales_price) for r in kept.collect()) == [
+        ("V1", "f1", 10), ("V2", "f2", 4), ("V3", "f3", 1), ("V3", "f3", 2)]
+    assert [tuple(r) for r in closed.collect()] == [(day2, 3, 1, Decimal("24"))]
