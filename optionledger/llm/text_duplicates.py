@@ -224,10 +224,10 @@ def _key_rows(parts: list[tuple[np.ndarray, int, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "node", "size", "spare"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of candidate pairs ``a``, ``b`` of nodes, those that are similar."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = sized(members.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    wanted = sized(texts.join(nodes, "node").select("node", "doc_id"))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -280,6 +280,9 @@ def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     members = _sets(rows).checkpoint()
     named = rows.where("doc_id is not null")
+    # Exact copies are one row from here on; they are combined before any shuffle by node.
+    texts = members.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")).checkpoint()
     by_key = Window.partitionBy("key")
     lowest = F.min(F.struct("node", "size")).over(by_key)
     shared = _keys(named).withColumns({
@@ -296,19 +299,18 @@ def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str
                                                    F.col("hub.size").alias("b_size")).where(
         _similar_sizes("size", "b_size"))
     first = first.groupBy("node", "b").count().groupBy("node").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = _verified(first.select(F.col("node").alias("a"), "b").checkpoint(), named, members).checkpoint()
+    links = _verified(first.select(F.col("node").alias("a"), "b").checkpoint(), named, texts).checkpoint()
     components = connected_components(links)
 
     # Then all that share a key and are not connected yet.
-    rest = _unconnected(probes, shared, components, members).checkpoint()
+    rest = _unconnected(probes, shared, components, texts).checkpoint()
     if rest.limit(1).count():
-        links = links.union(_verified(rest, named, members)).checkpoint()
+        links = links.union(_verified(rest, named, texts)).checkpoint()
         components = connected_components(links)
 
-    groups = members.where("n_shingles > 0 and doc_id is not null").join(components, "node", "left") \
-        .withColumn("group", F.coalesce("component", "node"))
+    groups = texts.join(components, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
     smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    of_node = groups.select("node", "group").distinct().join(smallest, "group").select("node", "component_id")
+    of_node = groups.join(smallest, "group").select("node", "component_id")
     return members.join(of_node, "node", "left").select(
         "doc_id", "n_shingles",
         F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
@@ -318,7 +320,7 @@ def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str
 _HOLDER = ("node", "size", "component", "sketch")
 
 
-def _unconnected(probes: DataFrame, shared: DataFrame, components: DataFrame, members: DataFrame) -> DataFrame:
+def _unconnected(probes: DataFrame, shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of nodes of different components that share a key and may be similar by their sketches.
 
     Per key, members of its largest component are not paired with each other:
@@ -336,8 +338,7 @@ def _unconnected(probes: DataFrame, shared: DataFrame, components: DataFrame, me
     largest = holders.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top"),
                                          F.min("component").alias("low"), F.max("component").alias("high"))
     largest = largest.where("low < high").select("key", F.col("top.component").alias("top"))
-    sketches = members.groupBy("node").agg(F.first("sketch").alias("sketch"))
-    holders = holders.join(largest, "key").join(sketches, "node").checkpoint()
+    holders = holders.join(largest, "key").join(texts.select("node", "sketch"), "node").checkpoint()
     others = holders.where("component <> top").select("key", *[F.col(c).alias(f"a_{c}") for c in _HOLDER])
     every = holders.select("key", *[F.col(c).alias(f"b_{c}") for c in _HOLDER])
     pairs = others.join(every, "key").where(
