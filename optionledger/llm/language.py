@@ -22,7 +22,7 @@ WINDOWS_PER_LANGUAGE = 600
 WINDOW_CHARS = 160
 HIDDEN = 8
 EMBEDDING = 6
-# Least score of a text whose language counts as recognised.
+# Mean of the best language's probability at each position that a recognised text reaches.
 MIN_SCORE = 0.5
 TRAIN_BYTES = 48
 TRAIN_STEPS = 260
@@ -197,12 +197,13 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
 
 
-def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], list[float]]:
-    """Language and mean probability of each whole text."""
-    names, values = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-    if model is None:
-        return names, values
-    pooled = np.zeros((len(texts), len(model.languages)))
+def _pool(model: LanguageModel, texts: list[str | None]) -> np.ndarray:
+    """Probabilities of each whole text, summed over its positions: a column per language.
+
+    The last column sums the highest probability at every position. A text
+    that is null or has no letter has zeros only.
+    """
+    pooled = np.zeros((len(texts), len(model.languages) + 1))
     held: list[tuple[int, np.ndarray]] = []
     spans = 0
 
@@ -219,26 +220,44 @@ def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[
             short = np.flatnonzero(used[part] < SPAN)
             for i in short:
                 scores[used[part][i]:, :, i] = 0
-            np.add.at(pooled, owner[part], scores.sum(axis=0).T)
+            np.add.at(pooled, owner[part], np.vstack([scores.sum(axis=0), scores.max(axis=1).sum(axis=0)]).T)
 
     for i, text in enumerate(texts):
         if text and any(map(str.isalpha, text)):
             held.append((i, _bytes(text)))
-            names[i] = ""
             spans += -(-len(held[-1][1]) // SPAN)
             if spans >= SPANS_PER_PASS:
                 read()
                 held, spans = [], 0
     if held:
         read()
-    for i, name in enumerate(names):
-        if not name:
-            best = int(pooled[i].argmax())
-            names[i] = model.languages[best]
-            values[i] = min(1.0, float(pooled[i, best] / pooled[i].sum()))
+    return pooled
+
+
+def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    """Language and mean probability of each whole text."""
+    names, values = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+    if model is None:
+        return names, values
+    for i, sums in enumerate(_pool(model, texts)[:, :-1]):
+        if sums.any():
+            best = int(sums.argmax())
+            names[i], values[i] = model.languages[best], min(1.0, float(sums[best] / sums.sum()))
     return names, values
 
 
+def recognised(model: LanguageModel | None, texts: list[str | None], min_score: float = MIN_SCORE) -> list[bool]:
+    """Whether the positions of each whole text are, on average, surely in one language or another.
+
+    A text that changes between known languages is recognised, though no
+    single language has a high score.
+    """
+    if model is None:
+        return [False] * len(texts)
+    pooled = _pool(model, texts)
+    return [bool(sums.any() and sums[-1] >= min_score * sums[:-1].sum()) for sums in pooled]
+
+
 def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
                     per_language: int = WINDOWS_PER_LANGUAGE) -> LanguageModel | None:
     """Train on about ``per_language`` labelled texts of each language, one window of each.
@@ -284,17 +303,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_column:
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text_column: str = "text",
                     min_score: float = MIN_SCORE) -> DataFrame:
-    """Rows of ``docs``, with all their columns, whose text is in a recognised language.
+    """Rows of ``docs``, with all their columns, whose text is in recognised languages.
 
-    Rejects texts that are null or have no letter, and those whose best
-    language scores below ``min_score``. Without a model nothing is kept.
+    Rejects texts that are null or have no letter, and those whose positions
+    have a best language below ``min_score`` on average. Texts in several
+    known languages stay. Without a model nothing is kept.
     """
     place = docs.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, values = predict(model, batch.column(place).to_pylist())
-            yield batch.filter(pa.array([n != UNDETERMINED and v >= min_score for n, v in zip(names, values)],
-                                        pa.bool_()))
+            yield batch.filter(pa.array(recognised(model, batch.column(place).to_pylist(), min_score), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -71,6 +71,18 @@ def test_languages_of_odd_texts():
     assert language.train_model([]) is None
 
 
+def test_texts_in_several_languages_are_recognised(spark):
+    model = language.train_model([(words * 5, name) for words, name in (
+        ("der und die das nicht ", "de"), ("the and of with that ", "en"), ("que los una para ", "es"))])
+    mixed = "der und die das nicht " * 30 + "the and of with that " * 30 + "que los una para " * 36
+    assert language.predict(model, [mixed])[1][0] < 0.5
+    docs = spark.createDataFrame([(1, mixed, 5), (2, None, 5), (3, "12 !!", 5), (None, "the and that " * 9, None)],
+                                 "doc_id long, text string, score int")
+    kept = language.keep_identified(docs, model)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, None}
+    assert language.keep_identified(docs, None).count() == 0
+
+
 def test_gradients_of_the_recurrent_network():
     model = language.new_model(["a", "b"], seed=3)
     for name in ("embedding", "output", "output_bias"):
