@@ -4,8 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from optionledger.plans import incremental
+from optionledger.functions.dates import run_date_literal
 from optionledger.plans.pipeline import CostingRun
+from optionledger.schemas import NET_KEY
+from optionledger.streaming import sales as streaming
 from tests import golden
 
 
@@ -18,15 +20,16 @@ def _same(a, b):
 def test_merges_equal_rebuild(spark, workdir):
     sales, options, lines = golden.frames(spark)
     run = CostingRun(sales, options, lines)
-    seen, net, curated = (os.path.join(workdir, n) for n in ("seen", "net", "curated"))
+    landing, root = os.path.join(workdir, "landing"), os.path.join(workdir, "tables")
+    options, lines = run.clean_options(), run.clean_vehicle_lines()
     first = sales.where(F.col("vin").isNull() | (F.col("vin") < "V08"))
     second = sales.subtract(first).unionByName(first.limit(2))
     for batch in (first, second, second):
-        touched = incremental.merge_sales_batch(batch, seen, net, buckets=4)
-        incremental.recost_touched(touched, net, curated, run.clean_options(), run.clean_vehicle_lines(),
-                                   buckets=4)
-    assert _same(incremental.clean_sales_table(spark, net, run.run_date), run.clean_sales())
-    assert _same(incremental.curated_table(spark, curated, run.run_date), run.curated())
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        streaming.run_incremental(spark, landing, root, os.path.join(workdir, "checkpoint"), options, lines)
+    stamp = run_date_literal(run.run_date)
+    assert _same(streaming.incremental_clean_sales(spark, root).withColumn("run_date", stamp), run.clean_sales())
+    assert _same(streaming.incremental_curated(spark, root).withColumn("run_date", stamp), run.curated())
 
 
 def test_scratch_folders_are_removed_after_use(spark, workdir):
@@ -40,8 +43,8 @@ def test_scratch_folders_are_removed_after_use(spark, workdir):
     scratch = os.path.join(checkpoint_root(spark).replace("file:", ""), "optionledger")
     before = set(glob.glob(os.path.join(scratch, "*")))
     replace_table(sales, os.path.join(workdir, "raw"))
-    table = incremental.NET_SCHEMA
+    table = streaming.NET_SCHEMA
     rows = CostingRun(*golden.frames(spark)).clean_sales().drop("run_date")
-    merge_by_key(rows, os.path.join(workdir, "net"), incremental.NET_KEY, table, buckets=4)
+    merge_by_key(rows, os.path.join(workdir, "net"), NET_KEY, table, buckets=4)
     after = set(glob.glob(os.path.join(scratch, "*")))
     assert after == before
