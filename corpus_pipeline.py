@@ -30,10 +30,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of repeated rows of that document one stays. Rows without an id all stay.
+    """
     groups = text_duplicates.text_components(docs)
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti").select(*docs.columns)
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_repeated")).count() \
+        .where("count > 1").select("_repeated")
+    kept = docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    again = kept["doc_id"] == repeated["_repeated"]
+    once = kept.join(repeated, again, "left_anti")
+    return once.union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

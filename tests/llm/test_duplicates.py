@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from optionledger.llm import text_duplicates
 from optionledger.llm.components import connected_components
 from optionledger.llm.text_duplicates import text_components
@@ -88,6 +89,13 @@ def test_repeated_rows_null_ids_and_empty_tables_of_texts(spark):
     assert text_components(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(4, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (7, "other words"), (None, "a b c d e f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_duplicates(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, rows[0][1]), (2, rows[0][1]), (7, rows[3][1])]
+
+
 @pytest.mark.parametrize("size", [2, 7, 12, 40, 150, 700])
 def test_similar_sets_share_a_key(size):
     rng = np.random.default_rng(size)
