@@ -2,9 +2,11 @@
 
 A document first has to pass two rules on its words. It is then compared with
 two multinomial models over hashed word n-grams: one counted on trusted
-documents, one on the whole corpus. The mean log-likelihood ratio per n-gram
-says whether it reads more like trusted text than the corpus at large does,
-whatever its length; documents below a fixed threshold are rejected.
+documents, one on the whole corpus. Both count a repeated passage once, so text
+is not held to be unlike trusted text for having many copies. The mean
+log-likelihood ratio per n-gram says whether a document reads more like trusted
+text than the corpus at large does, whatever its length; documents below a
+fixed threshold are rejected.
 
 Everything runs as built-in DataFrame functions. A document is never split
 over rows for its own statistics, so nothing is shuffled by document.
@@ -27,6 +29,9 @@ BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
 # Bits that hold a word's place in its text; the rest of the 64 are its window's hash.
 PLACE_BITS = 26
+# One neighbouring pair of words in so many ends a passage. Where copies differ, a passage's length of equal words
+# around that place counts again.
+PASSAGE_WORDS = 4
 # Occurrences added to a bucket's seen and expected trusted counts.
 SMOOTHING = 8
 # Mean log-likelihood ratio per n-gram that a document must reach.
@@ -105,13 +110,33 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
         .drop("_windows", "_sorted", "_alike", "_equal", "_places")
 
 
-def _bucket_counts(hashed: DataFrame, trusted: Column) -> list[tuple[int, int, int]]:
-    """Per n-gram bucket, its count in the corpus and in trusted documents: at most ``BUCKETS`` rows."""
-    pairs = F.arrays_zip(F.col("word_hashes").alias("a"), F.slice("word_hashes", F.lit(2), F.size("word_hashes")).alias("b"))
-    rows = hashed.select(trusted.alias("trusted"), F.explode(pairs).alias("pair")).select("trusted", "pair.a", "pair.b")
-    grams = rows.select("trusted", F.explode(F.array(
-        _bucket(F.col("a")), F.when(F.col("b").isNotNull(), _bucket(F.xxhash64("a", "b"))))).alias("bucket")) \
-        .where("bucket is not null")
+def _passages(marked: DataFrame) -> DataFrame:
+    """Distinct passages of the texts in ``_text``, and whether a trusted text has them.
+
+    A passage is an array with a number per word that holds the buckets of the
+    word and of its pair with the next word. The pair's hash alone decides
+    whether the passage ends there, so copies are cut at the same places
+    whatever stands around them.
+    """
+    words = marked.select("trusted", _hashes(_words(F.col("_text"))).alias("words")).where(F.size("words") > 0)
+    pairs = words.withColumn("pairs", _joined(F.col("words"), F.col("words"), 1))
+    # The last word has no pair, which a negative number says.
+    grams = F.zip_with("words", "pairs", lambda w, p: F.coalesce(
+        F.shiftleft(_bucket(w), BUCKET_BITS).bitwiseOR(_bucket(p)), -_bucket(w) - 1))
+    ends = F.array_compact(F.transform("pairs", lambda p, i: F.when(p % PASSAGE_WORDS == 0, i + 1)))
+    cut = pairs.select("trusted", grams.alias("grams"), F.concat(ends, F.array(F.size("words"))).alias("ends"))
+    starts = F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1))
+    passages = F.zip_with(starts, "ends", lambda start, end: F.slice("grams", start + 1, end - start))
+    return cut.select("trusted", F.explode(passages).alias("passage")) \
+        .groupBy("passage").agg(F.max("trusted").alias("trusted"))
+
+
+def _bucket_counts(marked: DataFrame) -> list[tuple[int, int, int]]:
+    """Per n-gram bucket, its count in all distinct passages and in trusted ones: at most ``BUCKETS`` rows."""
+    gram = F.col("gram")
+    grams = _passages(marked).select("trusted", F.explode("passage").alias("gram")).select("trusted", F.explode(F.array(
+        F.when(gram < 0, -gram - 1).otherwise(F.shiftright(gram, BUCKET_BITS)),
+        F.when(gram >= 0, gram.bitwiseAND(F.lit(BUCKETS - 1))))).alias("bucket")).where("bucket is not null")
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if("trusted").alias("t"))
     return [(row["bucket"], row["n"], row["t"]) for row in counts.collect()]
 
@@ -134,8 +159,9 @@ def judge_quality(docs: DataFrame, corpus: DataFrame, trusted_ids: DataFrame, id
                   text_column: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
     """``docs`` with their statistics, ``ratio`` and the verdict ``kept``.
 
-    ``corpus`` is counted as a whole. The trusted text is that of its rows
-    whose id is in ``trusted_ids`` (column ``id_column``), all of them.
+    ``corpus`` is counted as a whole, each distinct passage once. The trusted
+    text is that of its rows whose id is in ``trusted_ids`` (column
+    ``id_column``), all of them, and of passages equal to theirs.
     ``base_failed`` marks fewer than 50 words, or more than half of the words
     in repeated windows.
 
@@ -147,9 +173,9 @@ def judge_quality(docs: DataFrame, corpus: DataFrame, trusted_ids: DataFrame, id
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     trusted = sized(trusted_ids.select(F.col(id_column).alias("_trusted_id")).where("_trusted_id is not null").distinct())
     marked = corpus.select(F.col(id_column).alias("_id"), text.alias("_text")) \
-        .join(trusted, F.col("_id") == F.col("_trusted_id"), "left")
-    hashed = marked.select("_trusted_id", _hashes(_words(F.col("_text"))).alias("word_hashes"))
-    ratios = _ratios(_bucket_counts(hashed, F.col("_trusted_id").isNotNull()))
+        .join(trusted, F.col("_id") == F.col("_trusted_id"), "left") \
+        .select("_text", F.col("_trusted_id").isNotNull().alias("trusted"))
+    ratios = _ratios(_bucket_counts(marked))
     table = F.split(F.lit(",".join(f"{r:.5f}" for r in ratios)), ",").cast("array<double>")
 
     out = text_statistics(docs, text_column)

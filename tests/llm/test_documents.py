@@ -55,6 +55,19 @@ def test_quality_rules_reject_unlike_trusted_text(spark):
     assert quality_rules.judge_quality(docs.limit(0), docs.limit(0), trusted).count() == 0
 
 
+def test_quality_rules_keep_clean_text_with_many_unlabelled_copies(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs = queries.table(spark, folder, "documents").select("doc_id", "text")
+    good = queries.table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    chosen = docs.join(good, "doc_id").where(F.size(F.split("text", " ")).between(150, 300)).orderBy("doc_id").limit(3)
+    texts = [r.text for r in chosen.collect()]
+    # Whole copies, and the same texts as passages between made-up words of their own.
+    copies = [(-1 - i, texts[i % 3] if i % 2 else f"first{i} {texts[i % 3]} last{i}") for i in range(120)]
+    corpus = docs.where(~F.col("text").isin(texts)).union(spark.createDataFrame(copies, docs.schema))
+    judged = quality_rules.judge_quality(corpus, corpus, good)
+    assert judged.where("doc_id < 0 and kept").count() == len(copies)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     found = queries.document_languages(spark, os.path.join(data_root, "sf0.01"))
     truth = queries.table(spark, os.path.join(data_root, "sf0.01"), "documents").select("doc_id", "lang")
