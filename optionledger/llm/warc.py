@@ -25,7 +25,8 @@ RECORD_END = "\r\n\r\n"
 # Payloads shorter than this are stored again rather than referred to.
 MIN_SHARED_BYTES = 1000
 BLOCK_BYTES = 8 << 20
-MAX_HEADER_BYTES = 64 << 10
+# Read beyond a block at first, for the header of its last record; longer headers are read on.
+AHEAD_BYTES = 64 << 10
 
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)[ \t]*(?=\r\n)", re.IGNORECASE)
 
@@ -71,7 +72,7 @@ def write_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_col
 
 def _header_at(data: bytes, at: int) -> tuple[int, int] | None:
     """Where the content of a record that starts at ``at`` begins, and its length."""
-    end = data.find(b"\r\n\r\n", at, at + MAX_HEADER_BYTES)
+    end = data.find(b"\r\n\r\n", at)
     length = _LENGTH.search(data, at, end + 2) if end >= 0 else None
     return (end + 4, int(length[1])) if length else None
 
@@ -86,6 +87,21 @@ def _read(file, start: int, size: int) -> bytes:
     return file.read(size)
 
 
+def _with_header(file, data: bytes, base: int, at: int) -> bytes:
+    """``data``, read from ``base`` on, and as much more as holds the whole header that starts at ``at`` in it.
+
+    The steps grow, so a header of any length is read in few of them. Without
+    an end of the header, the file is read to its end.
+    """
+    step = AHEAD_BYTES
+    while data.find(b"\r\n\r\n", at) < 0:
+        more = _read(file, base + len(data), step)
+        if not more:
+            break
+        data, at, step = data + more, max(at, len(data) - 3), 2 * step
+    return data
+
+
 def _blocks(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
     """One row per block of every archive file; file contents are not read here."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,warc}") \
@@ -103,7 +119,10 @@ def _candidates(blocks: DataFrame, block_bytes: int) -> DataFrame:
             for path, length, start in batch[["path", "length", "start"]].itertuples(index=False):
                 stop = min(length, start + block_bytes)
                 with _open(path) as file:
-                    data = _read(file, start, stop - start + MAX_HEADER_BYTES)
+                    data = _read(file, start, stop - start + AHEAD_BYTES)
+                    last = data.rfind(MAGIC, 0, stop - start + len(MAGIC) - 1)
+                    if last >= 0:  # a header end behind the last candidate is one for those before it, too
+                        data = _with_header(file, data, start, last)
                 successor = {}
                 for match in re.finditer(re.escape(MAGIC), data):
                     header = _header_at(data, match.start()) if match.start() < stop - start else None
@@ -157,9 +176,10 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
             for path, at in batch[["path", "at"]].itertuples(index=False):
                 stop = (at // block_bytes + 1) * block_bytes
                 with _open(path) as file:
-                    data, base, size = _read(file, at, stop - at + MAX_HEADER_BYTES), at, file.size()
+                    data, base, size = _read(file, at, stop - at + AHEAD_BYTES), at, file.size()
                     rows = []
                     while at < min(stop, size):
+                        data = _with_header(file, data, base, at - base)
                         content, length = _header_at(data, at - base)
                         end = content + length
                         header = data[at - base:content]

@@ -157,6 +157,16 @@ def test_archives_return_every_page(spark, workdir):
     assert warc.read_records(spark, f"{workdir}/empty").count() == 0
 
 
+def test_archives_return_pages_with_very_long_urls(spark, workdir):
+    # Made-up data: URLs, longer than what is read beyond a block at first; the file starts with one.
+    pages = [(i, "data:text/plain," + "x" * (200_000 + i) if i % 3 == 0 else f"http://a/{i}", f"page {i}") for i in range(8)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    warc.write_pages(frame.coalesce(1), f"{workdir}/archive")
+    for block_bytes in (5000, 150_000, 8 << 20):
+        found = warc.read_records(spark, f"{workdir}/archive", block_bytes).collect()
+        assert sorted((r.page_id, r.url, r.payload.decode()) for r in found) == pages
+
+
 def test_url_parts_and_rules(spark):
     rows = [("http://A.Example.ORG/es/1?x#y", "a.example.org", "/es/1", "example.org/es/"),
             ("https://example.org", "example.org", "", None), ("http://notexample.org/es/", "notexample.org", "/es/", "org/"),
