@@ -101,13 +101,20 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     step = step.withColumn("_alike", F.array_compact(neighbours))
     step = step.withColumn("_equal", F.filter("_alike", lambda two: F.element_at("_windows", two["i"])
                                               == F.element_at("_windows", two["j"])))
+    # Another window with the same leading bits may stand between equal ones. Such rare texts are sorted by whole hashes.
+    step = step.withColumn("_exact", F.when(F.size("_alike") > F.size("_equal"), F.sort_array(F.transform(
+        "_windows", lambda h, i: F.struct(h.alias("h"), (i + 1).alias("i"))))))
+    exact = F.array_compact(F.zip_with(
+        "_exact", F.slice("_exact", F.lit(2), F.size("_exact")),
+        lambda a, b: F.when(a["h"] == b["h"], F.struct(a["i"].alias("i"), b["i"].alias("j")))))
+    step = step.withColumn("_equal", F.coalesce(exact, F.col("_equal")))
     step = step.withColumn("_places", F.sort_array(F.array_distinct(
         F.concat(F.col("_equal.i"), F.col("_equal.j")))))
     gaps = F.zip_with("_places", F.slice("_places", F.lit(2), F.greatest(F.size("_places"), F.lit(1))),
                       lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
     covered = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
     return step.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")) \
-        .drop("_windows", "_sorted", "_alike", "_equal", "_places")
+        .drop("_windows", "_sorted", "_alike", "_equal", "_exact", "_places")
 
 
 def _passages(marked: DataFrame) -> DataFrame:

@@ -39,6 +39,15 @@ def test_text_statistics_equal_plain_counts(spark):
         assert found == _statistics(texts[row.doc_id]), texts[row.doc_id]
 
 
+def test_repeated_windows_are_found_among_others_with_the_same_leading_bits(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "PLACE_BITS", 60)  # leaves 4 bits of a hash
+    rng = random.Random(11)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(150)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in quality_rules.text_statistics(docs).collect():
+        assert row.n_repeat_words == _statistics(texts[row.doc_id])[-1]
+
+
 def test_quality_rules_reject_unlike_trusted_text(spark):
     rng = random.Random(10)
     common = [f"common{i}" for i in range(40)]
