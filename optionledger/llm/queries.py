@@ -1,9 +1,9 @@
 """Corpus preparation applied to whole tables, one function per operator.
 
 Each function takes the session and the folder with the Parquet tables
-``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``,
-and returns one row per input row or piece. Vocabulary files are read from the
-folder that the environment variable ``TOKENIZER_DIR`` names.
+``documents``, ``labels``, ``pages`` and ``embeddings``, and returns one row
+per input row or piece. Vocabulary files are read from the folder that the
+environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -120,11 +120,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampled segmentations of every conversation turn, with checksums of their ids and of the text they spell."""
+    """Sampled segmentations of every document, with checksums of their ids and of the text they spell."""
     model = vocabulary("piece_bpe_32k.model")
-    turns = table(spark, tables_dir, "conversations")
-    drawn = segmentations.sample_segmentations(turns, model, ["conv_id", "turn"])
+    drawn = segmentations.sample_segmentations(table(spark, tables_dir, "documents"), model, ["doc_id"])
     drawn = drawn.withColumns({"n_pieces": F.size("ids"), "ids_hash": F.xxhash64("ids")})
     decoded = segmentations.decode(drawn, model)
-    return decoded.select("conv_id", "turn", "sample", "n_pieces", "ids_hash", "log_probability", "inclusion",
+    return decoded.select("doc_id", "sample", "n_pieces", "ids_hash", "log_probability", "inclusion",
                           F.crc32(F.col("decoded").cast("binary")).alias("text_crc32"))

@@ -29,6 +29,8 @@ SAMPLES = 4
 SPACE = "▁"
 # Places of the kept word lattices; the store starts afresh beyond them.
 KEPT_NODES = 3_000_000
+# Edges of new words are Python objects until they are stored in arrays, after so many of them.
+NEW_EDGES = 300_000
 
 SAMPLE_SCHEMA = "sample int, ids array<int>, log_probability double, inclusion double"
 
@@ -104,7 +106,11 @@ class Lattices:
         """First nodes of the words of each text; nodes of earlier calls may be gone."""
         if self._nodes > KEPT_NODES:
             self._clear()
-        starts = [self._words(text) for text in texts]
+        starts = []
+        for text in texts:
+            starts.append(self._words(text))
+            if len(self._new) > NEW_EDGES:
+                self._settle()
         self._settle()
         return starts
 
@@ -261,10 +267,12 @@ def decode(segmented: DataFrame, model_path: str, ids_column: str = "ids") -> Da
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _lattices(model_path).pieces
-        for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids) for ids in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())],
-                                             names=[*others, "decoded"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                texts = [None if ids is None else pieces.decode(ids) for ids in batch.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())],
+                                                 names=[*others, "decoded"])
 
     rows = segmented.select(ids_column, *others)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[1:])

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from optionledger.llm import segmentations
+from optionledger.llm import queries, segmentations
 from optionledger.llm.encoders import ByteBpeEncoder
 from optionledger.llm.packing import pack_documents, pack_lengths
 from optionledger.llm.token_counts import count_tokens, token_counts
@@ -153,3 +154,11 @@ def test_segmentations_decode_to_the_text(spark):
     pieces = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     assert all(pieces.decode(r.ids) == (texts[r.turn] or "") for r in drawn.collect())
     assert segmentations.sample_segmentations(turns.limit(0), PIECES, ["turn"]).count() == 0
+
+
+def test_every_document_is_segmented(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = {r.doc_id: zlib.crc32(r.text.encode()) for r in queries.table(spark, folder, "documents").collect()}
+    found = queries.sampled_segmentations(spark, folder).where("sample = 1").collect()
+    assert sorted(r.doc_id for r in found) == sorted(docs)
+    assert sum(r.text_crc32 == docs[r.doc_id] for r in found) > 0.9 * len(docs)
