@@ -60,6 +60,30 @@ def net_sales(split: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_keys(raw_sales: DataFrame, keys: DataFrame) -> DataFrame:
+    """Raw sales lines, unchanged, whose sales key after filling and splitting is among ``keys``.
+
+    ``keys`` has the columns of the sales key; nulls equal each other.
+    """
+    filled_text = text.filled("model_text")
+    derived = {
+        "vin": text.filled("vin"), "option_code": F.col("option_code"), "option_desc": text.filled("option_desc"),
+        "model": text.model_code(filled_text), "model_name": text.model_name(filled_text),
+    }
+    wanted = keys.select(*[F.col(k).alias(f"_{k}") for k in NET_KEY])
+    return raw_sales.join(wanted, [derived[k].eqNullSafe(F.col(f"_{k}")) for k in NET_KEY], "left_semi")
+
+
+def replace_keys(rows: DataFrame, keys: DataFrame, renewed: DataFrame) -> DataFrame:
+    """``rows`` with all rows of the sales keys in ``keys`` replaced by the rows of ``renewed``.
+
+    A key may have any number of rows in either; one without renewed rows is gone.
+    """
+    changed = keys.select(*[F.col(k).alias(f"_{k}") for k in NET_KEY])
+    kept = rows.join(changed, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in NET_KEY], "left_anti")
+    return kept.unionByName(renewed.select(*rows.columns))
+
+
 def clean_sales(raw_sales: DataFrame) -> DataFrame:
     """Clean sales lines: deduplicated, filled, split and netted (no run date)."""
     return net_sales(split_model_text(dedup_sales(raw_sales))).select(

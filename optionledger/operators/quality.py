@@ -81,6 +81,33 @@ def null_report(sales: DataFrame, costs: DataFrame, lines: DataFrame) -> DataFra
     ])
 
 
+def column_profile(df: DataFrame, namespace: str, name: str) -> DataFrame:
+    """One row per column of a table: its type, the table's row count and the rows where it is not null."""
+    types = F.create_map(*[F.lit(v) for f in df.schema.fields for v in (f.name, f.dataType.simpleString())])
+    return null_counts(df, name).select(
+        F.lit(namespace).alias("namespace"), "table_name", "column_name", F.element_at(types, F.col("column_name")).alias("data_type"),
+        F.col("rows").alias("row_count"), (F.col("rows") - F.col("null_count")).alias("filled"))
+
+
+def text_profile(df: DataFrame, name: str) -> DataFrame:
+    """One row per text column: rows, rows with text in it, and different texts, compared exactly.
+
+    Equal texts collapse before the shuffle, so a frequent one does not load a task.
+    """
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in df.columns])).alias("cell"))
+    per_value = values.groupBy("cell.column_name", F.nullif("cell.value", F.lit("")).alias("value")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    counted = per_value.groupBy("column_name").agg(
+        F.sum("_n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("_n"))).alias("filled"),
+        F.count("value").alias("distinct_values"))
+    # A table without rows still has its columns.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return columns.join(counted, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "filled", "distinct_values")])
+
+
 # Expected columns of each raw input and their types; "number" is a cost text.
 EXPECTED_COLUMNS = {
     "option_sales": [("vin", "string"), ("option_quantities", "bigint"), ("option_code", "string"),

@@ -9,10 +9,10 @@ Layout under an output root::
     curated                                                 every run date (history)
     report                                                  one CSV file, replaced
 
-Order matters: the cost audit runs as one aggregation and the gate decides
-before the enriched or curated layer is touched. A run for a date that was
-already published replaces that date, so a repeated or restarted run leaves
-exactly one run's rows.
+Order matters: the cost audit is taken while the costed lines are written to
+scratch storage, and the gate decides before the enriched or curated layer is
+touched. A run for a date that was already published replaces that date, so a
+repeated or restarted run leaves exactly one run's rows.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ from optionledger import schemas
 from optionledger.functions.dates import as_date, run_date_literal
 from optionledger.functions.money import exact_sum, zero_sum
 from optionledger.operators import costing, labels
-from optionledger.operators.audits import cost_audit_counts, enforce_gate
+from optionledger.operators.audits import audited
 from optionledger.plans.pipeline import CostingRun
 from optionledger.settings import DEFAULT_COST_RATIO
 from optionledger.sinks.files import export_csv
-from optionledger.sinks.layers import materialized, replace_table, write_layer
+from optionledger.sinks.layers import replace_table, write_layer
 from optionledger.sources import landing
 from optionledger.sources.layers import register_external_table, scan_layer, scan_partitioned
 
@@ -106,25 +106,18 @@ def publish_clean_vehicle_lines(run: CostingRun, layout: Layout) -> DataFrame:
     return scan_partitioned(spark, layout.clean_vehicle_lines, schemas.CLEAN_VEHICLE_LINES, run.run_date)
 
 
-def enriched_from_costed(looked_up: DataFrame, clean_lines: DataFrame, run_date,
-                         ratio: Decimal = DEFAULT_COST_RATIO) -> tuple[DataFrame, DataFrame]:
-    """Enriched rows and the cost audit from costed lines that still carry their lookups."""
+def enriched_from_costed(looked_up: DataFrame, clean_lines: DataFrame, run_date) -> DataFrame:
+    """Enriched rows from costed lines that still carry their lookups."""
     costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
-    enriched = labels.enrich(costed, clean_lines).withColumn("run_date", run_date_literal(run_date))
-    return schemas.conform(enriched, schemas.ENRICHED), cost_audit_counts(looked_up, ratio)
+    return labels.enrich(costed, clean_lines, run_date_literal(run_date))
 
 
 def publish_enriched_costed(looked_up: DataFrame, clean_lines: DataFrame, layout: Layout, run_date,
                             ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
-    """Audit the costed lines, stop on a failed gate, then publish the enriched layer.
-
-    The costed lines are computed once into a snapshot that both the audit
-    and the write read, so the netting and lookups do not run twice.
-    """
-    with materialized(looked_up, "costed") as costed:
-        enriched, audit = enriched_from_costed(costed, clean_lines, run_date, ratio)
-        enforce_gate(audit)
-        write_layer(enriched, layout.enriched, run_date, CLUSTER_KEYS["enriched"])
+    """Audit the costed lines, stop on a failed gate, then publish the enriched layer."""
+    with audited(looked_up, ratio) as costed:
+        write_layer(enriched_from_costed(costed, clean_lines, run_date), layout.enriched, run_date,
+                    CLUSTER_KEYS["enriched"])
     return scan_partitioned(looked_up.sparkSession, layout.enriched, schemas.ENRICHED, run_date)
 
 

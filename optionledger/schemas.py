@@ -109,14 +109,3 @@ def conform_raw(df, mapping):
     from pyspark.sql import functions as F
 
     return df.select(*[F.col(f"`{src}`").cast(kind).alias(name) for src, name, kind in mapping])
-
-
-# Landing header names of the sales extract and the columns and types they load into.
-SALES_MAPPING = [
-    ("VIN", "vin", "string"),
-    ("Option_Quantities", "option_quantities", "bigint"),
-    ("Options_Code", "option_code", "string"),
-    ("Option_Desc", "option_desc", "string"),
-    ("Model_Text", "model_text", "string"),
-    ("Sales_Price", "sales_price", "decimal(38,9)"),
-]

@@ -66,6 +66,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _join(checkpoint_root(spark), "optionledger", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can open."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _join(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     if base.startswith("file:"):

@@ -105,12 +105,3 @@ def materialized(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
         _delete_own_folder(spark, folder)
-
-
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the managed table ``namespace.table`` with ``df``, creating the namespace if absent."""
-    spark = df.sparkSession
-    if "." in name:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return spark.table(name)

@@ -64,21 +64,15 @@ def test_ratio_is_a_parameter(spark):
 def test_count_rows_and_conform_raw(spark):
     from optionledger import schemas
     from optionledger.operators.quality import count_rows
+    from optionledger.sources.landing import SALES_HEADER
 
     sales, _, _ = golden.frames(spark)
     row = count_rows(sales, {"null_vin": F.col("vin").isNull(), "free": F.col("sales_price") <= 0}).first()
     assert (row.rows, row.null_vin, row.free) == (21, 2, 2)
     assert count_rows(sales.limit(0), {"x": F.lit(True)}).first().x == 0
-    landed = sales.select(*[F.col(n).cast("string").alias(h) for h, n, _ in schemas.SALES_MAPPING])
-    back = schemas.conform_raw(landed, schemas.SALES_MAPPING)
+    mapping = [(header, field.name, field.dataType.simpleString())
+               for header, field in zip(SALES_HEADER, schemas.RAW_SALES.fields)]
+    landed = sales.select(*[F.col(name).cast("string").alias(header) for header, name, _ in mapping])
+    back = schemas.conform_raw(landed, mapping)
     assert back.schema == schemas.RAW_SALES
     assert back.exceptAll(sales).count() == 0
-
-
-def test_save_and_read_table(spark):
-    from optionledger.sinks.layers import save_table
-    from optionledger.sources.tables import read_table
-
-    sales, _, _ = golden.frames(spark)
-    save_table(sales, "golden_raw.option_sales")
-    assert read_table(spark, "golden_raw.option_sales").count() == 21
