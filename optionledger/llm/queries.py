@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from optionledger.llm import (
     language,
+    line_duplicates,
     packing,
     quality_model,
     quality_rules,
@@ -127,3 +128,9 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = segmentations.decode(drawn, model)
     return decoded.select("doc_id", "sample", "n_pieces", "ids_hash", "log_probability", "inclusion",
                           F.crc32(F.col("decoded").cast("binary")).alias("text_crc32"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop the lines that ten or more documents share; a checksum stands for each remaining text."""
+    kept = line_duplicates.drop_frequent_lines(table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
