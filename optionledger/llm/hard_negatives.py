@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # Candidates of a tree, members of a leaf and children of a node.
 BLOCK = 4096
-LEAF = 64
+LEAF = 512
 FANOUT = 8
 # Anchors that search a tree together.
 PACK = 2048
@@ -53,7 +53,7 @@ def _spread_out(rows: np.ndarray, first: int, most: int, near_enough: float) ->
 class CoverTree:
     """Candidates of one block, with bounds on their inner products by node."""
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, leaf: int = LEAF):
         self.vectors = vectors
         norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
         self.norm = float(norms.max()) or 1.0
@@ -69,7 +69,7 @@ class CoverTree:
             self.children.append([])
             centres.append(centre)
             radii.append(radius)
-            if len(rows) > LEAF:
+            if len(rows) > leaf:
                 # Half the radius per level, or as far as the fan-out reaches.
                 at = int(np.flatnonzero(rows == centre)[0])
                 chosen, owner = _spread_out(lifted[rows], at, FANOUT, max(radius / 2, _SLACK))
@@ -90,7 +90,7 @@ def _best(tree: CoverTree, lowest: np.ndarray, highest: np.ndarray, scored, low:
           count: int) -> list[tuple[int, int]]:
     """The ``count`` members with the highest scores from ``low`` to ``high``, ties by smaller id.
 
-    ``scored`` gives the scores and ids of a leaf's members that may be chosen.
+    ``scored`` gives the negated scores and ids of a leaf's members that may be chosen, best first.
     """
     found: list[tuple[float, int]] = []  # a heap: the worst of the best comes first
     queue = [(-highest[0], 0)] if highest[0] >= low and lowest[0] <= high else []
@@ -102,13 +102,12 @@ def _best(tree: CoverTree, lowest: np.ndarray, highest: np.ndarray, scored, low:
             if highest[child] >= low and lowest[child] <= high:
                 heapq.heappush(queue, (-min(highest[child], high), child))
         if not tree.children[node]:
-            scores, ids = scored(node)
-            fits = (scores >= max(low, found[0][0] if len(found) == count else low)) & (scores <= high)
-            for entry in zip(scores[fits].tolist(), (-ids[fits]).tolist()):
-                if len(found) < count:
-                    heapq.heappush(found, entry)
-                else:
-                    heapq.heappushpop(found, entry)
+            negated, ids = scored(node)
+            start = int(np.searchsorted(negated, -high))
+            for score, i in zip((-negated[start:start + count]).tolist(), ids[start:start + count].tolist()):
+                if score < low or (len(found) == count and (score, -i) < found[0]):
+                    break
+                (heapq.heappush if len(found) < count else heapq.heappushpop)(found, (score, -i))
     return [(int(score), -negated) for score, negated in found]
 
 
@@ -130,7 +129,7 @@ def _search(candidates: DataFrame, anchors: DataFrame, same_label: bool, count:
         if len(members) and len(packs):
             vectors = np.stack(members["vector"].to_numpy()).astype(float)
             ids, labels = members["id"].to_numpy(), members["label"].to_numpy()
-            tree = CoverTree(vectors)
+            tree = CoverTree(vectors, LEAF)
             wanted = [a for row in packs["anchors"] for a in row if len(a["vector"]) == vectors.shape[1]
                       and ((labels == a["label"]) == same_label).any()]
             if wanted:
@@ -143,7 +142,9 @@ def _search(candidates: DataFrame, anchors: DataFrame, same_label: bool, count:
                             rows = tree.members[node]
                             rows = rows[((labels[rows] == anchor["label"]) == same_label)
                                         & (ids[rows] != anchor["anchor_id"])]
-                            leaves[node] = vectors[rows] @ query, ids[rows]
+                            negated = -(vectors[rows] @ query)
+                            order = np.lexsort((ids[rows], negated))
+                            leaves[node] = negated[order], ids[rows][order]
                         return leaves[node]
 
                     for place, window in enumerate(anchor["windows"]):

@@ -33,6 +33,7 @@ def _made_up_rows(rng, count=500):
 
 @pytest.mark.parametrize("block, pack", [(4096, 2048), (100, 10)])
 def test_negatives_equal_all_pairs(spark, monkeypatch, block, pack):
+    monkeypatch.setattr(hard_negatives, "LEAF", 16)
     monkeypatch.setattr(hard_negatives, "BLOCK", block)
     monkeypatch.setattr(hard_negatives, "PACK", pack)
     rows = _made_up_rows(np.random.default_rng(4))
@@ -48,7 +49,7 @@ def test_negatives_equal_all_pairs(spark, monkeypatch, block, pack):
 def test_bounds_hold_for_every_node():
     rng = np.random.default_rng(5)
     vectors, anchors = rng.normal(size=(700, 6)) * rng.choice([1, 9], (700, 1)), rng.normal(size=(9, 6)) * 5
-    tree = CoverTree(vectors)
+    tree = CoverTree(vectors, leaf=16)
     lowest, highest = tree.bounds(anchors)
     for node, rows in enumerate(tree.members):
         scores = anchors @ vectors[rows].T
