@@ -12,8 +12,10 @@ differences.
 Keys shared by many texts, such as those of a common passage, are expensive.
 A set that fills more segments than it needs leaves out its most frequent
 keys. The remaining candidates are verified on their full sets. Texts known to
-be connected are not compared with each other again, so a group of thousands
-of copies costs about as many comparisons as it has members.
+be connected are not compared with each other again: in rounds, every group
+tries its few best candidates in others and groups that link are merged. Only
+when that connects no more are all remaining candidates compared. A group of
+thousands of copies thus costs about as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from optionledger.llm.components import connected_components
 from optionledger.llm.lookups import sized
+from optionledger.sinks.layers import materialize
 
 SHINGLE_WORDS = 5
 # Links need an intersection of at least this share of the union, in percent.
@@ -38,6 +41,11 @@ MARGIN = 7
 # Cost of a key of a single shingle, which many texts may share, beyond the one of its row.
 COMMON_COST = 3
 
+# Candidates that a group of linked texts tries in a round.
+TRIES = 8
+# Rounds go on while at least this share of them links groups.
+WORTHWHILE = 0.3
+
 # Numbers of 64 bits in a set's sketch.
 SKETCH = 8
 
@@ -302,11 +310,27 @@ def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = _verified(first.select(F.col("node").alias("a"), "b").checkpoint(), named, texts).checkpoint()
     components = connected_components(links)
 
-    # Then all that share a key and are not connected yet.
+    # Keys whose holders are all connected are of no further use.
+    open_keys = _placed(shared, components).groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    open_keys = materialize(open_keys.join(probes.select("key").distinct(), "key", "left_semi"), "open-keys")
+    shared = materialize(shared.select("key", "node", "size").join(open_keys, "key", "left_semi"), "open-holders")
+    probes = materialize(probes.select("key", "node", "size").join(open_keys, "key", "left_semi"), "open-probes")
+
+    # Then each group is compared with its best candidates of other groups, over and over.
+    attempt, tried, linked = 0, 1, 1
+    while linked and linked >= WORTHWHILE * tried:
+        attempt += 1
+        candidates = materialize(_best_of_component(probes, shared, components, texts, attempt), "candidates")
+        tried = candidates.count()
+        links = _verified(candidates, named, texts).checkpoint() if tried else links.limit(0)
+        linked = links.count()
+        components = _merged(components, links) if linked else components
+
+    # Last, all that share a key and are not connected yet.
     rest = _unconnected(probes, shared, components, texts).checkpoint()
     if rest.limit(1).count():
-        links = links.union(_verified(rest, named, texts)).checkpoint()
-        components = connected_components(links)
+        components = _merged(components, _verified(rest, named, texts).checkpoint())
 
     groups = texts.join(components, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("group"))
     smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -320,21 +344,59 @@ def text_components(docs: DataFrame, id_column: str = "doc_id", text_column: str
 _HOLDER = ("node", "size", "component", "sketch")
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links between nodes."""
+    def component_of(side: str) -> DataFrame:
+        return components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
+
+    between = links.join(component_of("a"), "a", "left").join(component_of("b"), "b", "left").select(
+        F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b"))
+    merged = connected_components(between)
+    # Nodes that had no link before are their own component.
+    every = components.union(merged.select("node", "node")).groupBy("node").agg(F.min("component").alias("component"))
+    lowest = merged.select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+    labelled = every.join(lowest, "component", "left").select("node", F.coalesce("lowest", "component").alias("component"))
+    # Read back from files: a checkpoint hands its plan's constraints on, and they multiply from round to round.
+    return materialize(labelled, "components")
+
+
+def _placed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Key rows with the component of their node and its number of members."""
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    return rows.join(components.join(sizes, "component"), "node", "left").select(
+        "key", "node", "size", F.coalesce("component", "node").alias("component"),
+        F.coalesce("members", F.lit(1)).alias("members"))
+
+
+def _best_of_component(probes: DataFrame, shared: DataFrame, components: DataFrame, texts: DataFrame,
+                       attempt: int) -> DataFrame:
+    """For each component a few pairs of nodes ``a``, ``b``: with nodes of others that it shares most keys with.
+
+    A key offers one node of its largest component, another one at each attempt.
+    """
+    offer = F.max_by(F.struct("node", "size", "component"),
+                     F.struct("members", "component", F.xxhash64("node", F.lit(attempt))))
+    hubs = _placed(shared, components).groupBy("key").agg(
+        offer.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    pairs = _placed(probes, components).join(hubs, "key").where("component <> hub.component").select(
+        "component", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("hub.node").alias("b"),
+        F.col("hub.size").alias("b_size")).where(_similar_sizes("a_size", "b_size"))
+    pairs = pairs.groupBy(*pairs.columns).count()
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
+    best = pairs.where(_sketches_allow("a_sketch", "b_sketch", "a_size", "b_size")).groupBy(
+        "component", F.pmod(F.xxhash64("a", "b"), F.lit(TRIES))).agg(
+        F.max_by(F.struct("a", "b"), F.struct("count", "a", "b")).alias("pair"))
+    return best.select("pair.a", "pair.b").distinct()
+
+
 def _unconnected(probes: DataFrame, shared: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of nodes of different components that share a key and may be similar by their sketches.
 
     Per key, members of its largest component are not paired with each other:
     only the others meet all members.
     """
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    known = components.join(sizes, "component")
-
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.join(known, "node", "left").select(
-            "key", "node", "size", F.coalesce("component", "node").alias("component"),
-            F.coalesce("members", F.lit(1)).alias("members"))
-
-    holders = placed(shared.join(probes.select("key").distinct(), "key", "left_semi"))
+    holders = _placed(shared, components)
     largest = holders.groupBy("key").agg(F.max(F.struct("members", "component")).alias("top"),
                                          F.min("component").alias("low"), F.max("component").alias("high"))
     largest = largest.where("low < high").select("key", F.col("top.component").alias("top"))
