@@ -46,6 +46,25 @@ def average_cost(clean_options: DataFrame) -> DataFrame:
     )
 
 
+def one_cost_per_key(clean_options: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cost rows with one per model and option code, and the rows left out for it.
+
+    A row with a cost is kept rather than one without. Of several costs the
+    highest stays, so that profit is not overstated; equal costs are told apart
+    by their description, so the order of the rows never matters. Rows without
+    a model or code match no sale and all stay. Kept rows get ``dropped_rows``.
+    """
+    columns = ["model", "option_code", "option_desc", "material_cost"]
+    rows = clean_options.select(*columns)
+    has_key = F.col("model").isNotNull() & F.col("option_code").isNotNull()
+    keyed = rows.where(has_key)
+    best = F.max(F.struct(F.col("material_cost").isNotNull(), "material_cost", "option_desc")).alias("best")
+    kept = keyed.groupBy("model", "option_code").agg(best, (F.count(F.lit(1)) - 1).alias("dropped_rows")).select(
+        "model", "option_code", "best.option_desc", "best.material_cost", "dropped_rows")
+    dropped = keyed.exceptAll(kept.select(*columns))
+    return kept.unionByName(rows.where(~has_key).withColumn("dropped_rows", F.lit(0).cast("long"))), dropped
+
+
 def cost_lookup_columns(lines: DataFrame, clean_options: DataFrame) -> DataFrame:
     """Lines with ``material_cost`` (one row per matching cost row) and ``avg_material_cost``.
 

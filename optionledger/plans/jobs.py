@@ -4,7 +4,9 @@ Layout under an output root::
 
     raw/option_sales, raw/option_costs, raw/vehicle_lines   replaced each load
     clean/sales, clean/options, clean/vehicle_lines         one run date each
+    clean/single_costs                                      one cost row per model and option, replaced
     quarantine/options                                      one run date
+    quarantine/repeated_costs                               rows that single_costs leaves out, replaced
     enriched                                                one run date
     curated                                                 every run date (history)
     report                                                  one CSV file, replaced
@@ -51,6 +53,8 @@ class Layout:
             "clean_vehicle_lines": "clean/vehicle_lines",
             "quarantine_options": "quarantine/options",
             "quarantine_sales": "quarantine/sales",
+            "quarantine_costs": "quarantine/repeated_costs",
+            "single_costs": "clean/single_costs",
             "enriched": "enriched",
             "curated": "curated",
             "report": "report",
@@ -99,6 +103,14 @@ def publish_clean_options(run: CostingRun, layout: Layout) -> DataFrame:
     return scan_partitioned(spark, layout.clean_options, schemas.CLEAN_OPTIONS, run.run_date)
 
 
+def publish_single_costs(run: CostingRun, layout: Layout) -> DataFrame:
+    """Publish one cost row per model and option code; the rows left out go to a quarantine for review."""
+    kept, dropped = costing.one_cost_per_key(run.clean_options())
+    dropped.write.mode("overwrite").parquet(layout.quarantine_costs)
+    kept.write.mode("overwrite").parquet(layout.single_costs)
+    return run.raw_options.sparkSession.read.schema(kept.schema).parquet(layout.single_costs)
+
+
 def publish_clean_vehicle_lines(run: CostingRun, layout: Layout) -> DataFrame:
     spark = run.raw_lines.sparkSession
     write_layer(run.clean_vehicle_lines(), layout.clean_vehicle_lines, run.run_date,

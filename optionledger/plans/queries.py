@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger import schemas
-from optionledger.operators import deliveries, estimates, mining, quality, reports, sales
+from optionledger.operators import deliveries, demand, estimates, mining, quality, reports, sales
 from optionledger.operators.audits import cost_audit_counts as audit_counts
 from optionledger.operators.cleaning import rejected_options
 from optionledger.operators.costing import average_cost
@@ -356,3 +356,20 @@ def load_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = jobs.Layout(scratch_folder(spark, "latest-delivery"))
     return replace_table(kept, layout.raw_sales)
 
+
+# Planning and lookups ---------------------------------------------------------
+
+def option_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected units per option code in the next three months, with three known months as a test."""
+    return demand.demand_forecast(tables.read_option_sales(spark, tables_dir))
+
+
+def refund_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds by sale month and months since the sale, with the share refunded so far."""
+    return demand.refund_development(tables.read_option_sales(spark, tables_dir))
+
+
+def duplicate_cost_rows_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cost row per model and option code, with the number of rows dropped for it."""
+    layout = jobs.Layout(scratch_folder(spark, "single-costs"))
+    return jobs.publish_single_costs(_run(spark, tables_dir), layout)
