@@ -54,7 +54,7 @@ def write_layer(df: DataFrame, path: str, run_date: str | dt.date, cluster_by: S
     )
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
+def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the same run."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,7 +75,7 @@ def replace_table(df: DataFrame, path: str, table: str | None = None) -> DataFra
     df.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     staged.write.mode("overwrite").parquet(path)
-    _delete_own_folder(spark, staging)
+    delete_own_folder(spark, staging)
     if table:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.catalog.createTable(table, path=path, source="parquet")
@@ -104,4 +104,4 @@ def materialized(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(df.schema).parquet(folder)
     finally:
-        _delete_own_folder(spark, folder)
+        delete_own_folder(spark, folder)

@@ -32,18 +32,18 @@ def _raw_reader(spark: SparkSession, path: str, schema: T.StructType):
     )
 
 
-def _folder_values(spark: SparkSession, path: str) -> list[str]:
-    """The ``run_date=`` folder values directly under ``path`` (one listing, no data files)."""
+def folder_values(spark: SparkSession, path: str, column: str = "run_date") -> list[str]:
+    """The ``column=`` folder values directly under ``path`` (one listing, no data files)."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/run_date=*")
+    pattern = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + f"/{column}=*")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(pattern) or []
-    return [s.getPath().getName()[len("run_date="):] for s in statuses if s.isDirectory()]
+    return [s.getPath().getName()[len(column) + 1:] for s in statuses if s.isDirectory()]
 
 
-def _check_folder_values(spark: SparkSession, path: str) -> None:
+def _check_folder_dates(spark: SparkSession, path: str) -> None:
     """Validate every partition folder name of a layer before reading it."""
-    for value in _folder_values(spark, path):
+    for value in folder_values(spark, path):
         try:
             dt.datetime.strptime(value, "%Y%m%d")
         except ValueError as exc:
@@ -61,7 +61,7 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def scan_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All dates of a layer, ``run_date`` typed as a date."""
-    _check_folder_values(spark, path)
+    _check_folder_dates(spark, path)
     return _typed(_raw_reader(spark, path, schema), schema)
 
 
@@ -72,7 +72,7 @@ def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType,
     The filter is on the partition text, so Spark prunes the other folders
     before listing their files. An absent date gives no rows.
     """
-    _check_folder_values(spark, path)
+    _check_folder_dates(spark, path)
     raw = _raw_reader(spark, path, schema)
     if run_date is not None:
         raw = raw.where(F.col("run_date") == F.lit(folder_value(run_date)))
@@ -98,6 +98,6 @@ def register_external_table(spark: SparkSession, table: str, path: str, schema:
         f"PARTITIONED BY (run_date) LOCATION '{path}' "
         "OPTIONS (pathGlobFilter '*.parquet')"
     )
-    _check_folder_values(spark, path)
+    _check_folder_dates(spark, path)
     spark.catalog.recoverPartitions(table)
     return _typed(spark.table(table), schema)

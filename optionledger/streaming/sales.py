@@ -16,13 +16,12 @@ from pyspark.sql import types as T
 from optionledger import schemas
 from optionledger.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR
 from optionledger.operators import costing, labels
-from optionledger.operators.audits import cost_audit_counts, enforce_gate
+from optionledger.operators.audits import audited
 from optionledger.operators.cleaning import net_sales, split_model_text
 from optionledger.settings import DEFAULT_COST_RATIO
-from optionledger.sinks.versions import read_latest, write_version
 from optionledger.schemas import SALES_COLUMNS
+from optionledger.sinks.batches import BatchTable
 from optionledger.sinks.layers import materialized
-from optionledger.sinks.merge import merge_by_key, read_merged
 
 
 def sales_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -116,15 +115,17 @@ def net_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_net(spark: SparkSession, landing: str, table: str, checkpoint: str,
-            files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
-    """Keep the net sales table current, updating changed keys in place."""
+            files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the net sales table current: each batch replaces the totals of the keys it changed."""
+    current = BatchTable(spark, table, NET_SCHEMA)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, table, schemas.NET_KEY, NET_SCHEMA, buckets)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch, "changed-keys") as changed:
+            current.apply(batch_id, changed, changed)
 
     netted = net_stream(sales_stream(spark, landing, files_per_trigger))
-    _drain(netted.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return read_merged(spark, table, NET_SCHEMA)
+    _drain(netted.writeStream.outputMode("update").foreachBatch(update), checkpoint)
+    return current.read()
 
 
 # Late file alerts ----------------------------------------------------------------
@@ -232,47 +233,43 @@ def run_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoint:
 # Daily upsert and incremental costing ---------------------------------------------------
 
 
+CURATED_STORE = T.StructType([f for f in schemas.CURATED.fields if f.name != "run_date"])
+
+
 def run_incremental(spark: SparkSession, landing: str, root: str, checkpoint: str,
                     clean_options: DataFrame | None = None, clean_lines: DataFrame | None = None,
                     ratio: Decimal | None = None, files_per_trigger: int | None = 1) -> None:
     """Merge each landed batch into the clean sales table and, with lookups given, re-curate it.
 
     The state store keeps the distinct raw rows and each key's running
-    totals, so a batch costs only its own rows. Each batch appends the new
-    totals of the keys it changed to ``root/clean_sales`` as a new version.
-    With ``clean_options`` and ``clean_lines``, the changed keys are also
-    re-costed and re-labelled, the cost audit gates the batch, and their
-    curated rows (fan-out copies included) replace the old ones in
-    ``root/curated``; a key whose net price became null is removed.
+    totals, so only the keys that a batch changed are netted again. Their new
+    totals replace the old ones in ``root/clean_sales``. With
+    ``clean_options`` and ``clean_lines``, the changed keys are also re-costed
+    and re-labelled, the cost audit gates the batch, and their curated rows
+    (fan-out copies included) replace the old ones in ``root/curated``; a key
+    whose net price became null is removed.
     """
     cost_ratio = ratio if ratio is not None else DEFAULT_COST_RATIO
-
-    def recost(changed: DataFrame, batch_id: int) -> None:
-        priced = changed.where(F.col("net_sales_price").isNotNull())
-        looked_up = costing.costed_with_lookups(priced, clean_options, cost_ratio)
-        with materialized(looked_up, "recost") as costed_rows:
-            enforce_gate(cost_audit_counts(costed_rows, cost_ratio))
-            costed = costed_rows.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
-            curated = labels.add_profit(labels.enrich(costed, clean_lines))
-            removed = changed.where(F.col("net_sales_price").isNull()).select(*schemas.NET_KEY)
-            write_version(curated, f"{root}/curated", batch_id, removed)
+    clean_sales = BatchTable(spark, f"{root}/clean_sales", NET_SCHEMA)
+    curated = BatchTable(spark, f"{root}/curated", CURATED_STORE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch, "changed-keys") as changed:
             if clean_options is not None and clean_lines is not None:
-                recost(changed, batch_id)
-            write_version(changed, f"{root}/clean_sales", batch_id)
+                with audited(costing.costed_with_lookups(changed, clean_options, cost_ratio), cost_ratio) as looked_up:
+                    costed = looked_up.select(*costing.LINE_COLUMNS, "production_cost", "cost_rule")
+                    curated.apply(batch_id, changed, labels.add_profit(labels.enrich(costed, clean_lines)))
+            clean_sales.apply(batch_id, changed, changed)
 
     netted = net_stream(sales_stream(spark, landing, files_per_trigger))
     _drain(netted.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
 
 
 def incremental_clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The clean sales table kept by :func:`run_incremental` (latest version of each key)."""
-    return read_latest(spark, f"{root}/clean_sales", NET_SCHEMA, schemas.NET_KEY)
+    """The clean sales table kept by :func:`run_incremental`."""
+    return BatchTable(spark, f"{root}/clean_sales", NET_SCHEMA).read()
 
 
 def incremental_curated(spark: SparkSession, root: str) -> DataFrame:
-    """The curated rows kept by :func:`run_incremental` (latest version of each key)."""
-    store = T.StructType([f for f in schemas.CURATED.fields if f.name != "run_date"])
-    return read_latest(spark, f"{root}/curated", store, schemas.NET_KEY)
+    """The curated rows kept by :func:`run_incremental`."""
+    return BatchTable(spark, f"{root}/curated", CURATED_STORE).read()

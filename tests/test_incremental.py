@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from optionledger.functions.dates import run_date_literal
 from optionledger.plans.pipeline import CostingRun
-from optionledger.schemas import NET_KEY
 from optionledger.streaming import sales as streaming
 from tests import golden
 
@@ -24,10 +23,15 @@ def test_merges_equal_rebuild(spark, workdir):
     options, lines = run.clean_options(), run.clean_vehicle_lines()
     first = sales.where(F.col("vin").isNull() | (F.col("vin") < "V08"))
     second = sales.subtract(first).unionByName(first.limit(2))
+    stamp = run_date_literal(run.run_date)
+    landed = sales.limit(0)
     for batch in (first, second, second):
         batch.coalesce(1).write.mode("append").parquet(landing)
         streaming.run_incremental(spark, landing, root, os.path.join(workdir, "checkpoint"), options, lines)
-    stamp = run_date_literal(run.run_date)
+        landed = landed.unionByName(batch)
+        so_far = CostingRun(landed, *golden.frames(spark)[1:])
+        assert _same(streaming.incremental_clean_sales(spark, root).withColumn("run_date", stamp), so_far.clean_sales())
+        assert _same(streaming.incremental_curated(spark, root).withColumn("run_date", stamp), so_far.curated())
     assert _same(streaming.incremental_clean_sales(spark, root).withColumn("run_date", stamp), run.clean_sales())
     assert _same(streaming.incremental_curated(spark, root).withColumn("run_date", stamp), run.curated())
 
@@ -37,14 +41,31 @@ def test_scratch_folders_are_removed_after_use(spark, workdir):
 
     from optionledger.session import checkpoint_root
     from optionledger.sinks.layers import replace_table
-    from optionledger.sinks.merge import merge_by_key
+    from optionledger.sinks.batches import BatchTable
 
     sales, _, _ = golden.frames(spark)
     scratch = os.path.join(checkpoint_root(spark).replace("file:", ""), "optionledger")
     before = set(glob.glob(os.path.join(scratch, "*")))
     replace_table(sales, os.path.join(workdir, "raw"))
-    table = streaming.NET_SCHEMA
     rows = CostingRun(*golden.frames(spark)).clean_sales().drop("run_date")
-    merge_by_key(rows, os.path.join(workdir, "net"), NET_KEY, table, buckets=4)
+    table = BatchTable(spark, os.path.join(workdir, "net"), streaming.NET_SCHEMA)
+    for batch in range(3):
+        table.apply(batch, rows, rows)
+    assert table.read().count() == rows.count()
+    assert sorted(os.listdir(os.path.join(workdir, "net"))) == ["batch=1", "batch=2"]
     after = set(glob.glob(os.path.join(scratch, "*")))
     assert after == before
+
+
+def test_unfinished_batch_is_ignored_and_can_run_again(spark, workdir):
+    from optionledger.sinks.batches import BatchTable
+
+    rows = CostingRun(*golden.frames(spark)).clean_sales().drop("run_date")
+    table = BatchTable(spark, os.path.join(workdir, "net"), streaming.NET_SCHEMA)
+    table.apply(0, rows, rows)
+    more = rows.withColumn("vin", F.lit("added"))
+    table.apply(1, more, more)
+    os.remove(os.path.join(workdir, "net", "batch=1", "_SUCCESS"))
+    assert _same(table.read(), rows)
+    table.apply(1, more, more)
+    assert _same(table.read(), rows.unionByName(more))

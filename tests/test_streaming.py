@@ -60,7 +60,7 @@ def test_ingest_dedup_alerts_revenue(spark, workdir):
 
 def test_running_net(spark, workdir):
     landing = _landing(spark, workdir)
-    net = streaming.run_net(spark, landing, f"{workdir}/net", f"{workdir}/c5", files_per_trigger=1, buckets=4)
+    net = streaming.run_net(spark, landing, f"{workdir}/net", f"{workdir}/c5", files_per_trigger=1)
     got = sorted((r.vin, r.option_code, r.net_quantity, r.net_sales_price) for r in net.collect())
     assert got == [("V1", "A1", 1, Decimal("10")), ("V2", "B2", 1, Decimal("5")), ("V3", "C3", 1, Decimal("7"))]
 
