@@ -27,6 +27,8 @@ MIN_SHARED_BYTES = 1000
 BLOCK_BYTES = 8 << 20
 # Read beyond a block at first, for the header of its last record; longer headers are read on.
 AHEAD_BYTES = 64 << 10
+# Tasks that read archives; with more blocks than that, a task reads several.
+MAX_TASKS = 20_000
 
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)[ \t]*(?=\r\n)", re.IGNORECASE)
 
@@ -102,13 +104,20 @@ def _with_header(file, data: bytes, base: int, at: int) -> bytes:
     return data
 
 
+def _spread(places: DataFrame, at: str) -> DataFrame:
+    """Places in archives, each dealt to a task of its own while they are not too many.
+
+    The rows are tiny, and Spark would merge partitions by their size, not by the bytes that are read for them.
+    """
+    return places.repartition(max(1, min(places.count(), MAX_TASKS)), F.col("path"), F.col(at))
+
+
 def _blocks(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
     """One row per block of every archive file; file contents are not read here."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,warc}") \
         .option("recursiveFileLookup", "true").load(path).select("path", "length")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(block_bytes).cast("long")))
-    return files.where("length > 0").select("path", "length", starts.alias("start")) \
-        .repartition(F.col("path"), F.col("start"))
+    return _spread(files.where("length > 0").select("path", "length", starts.alias("start")), "start")
 
 
 def _candidates(blocks: DataFrame, block_bytes: int) -> DataFrame:
@@ -196,8 +205,7 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
                     if rows:
                         yield pd.DataFrame(rows, columns=_COLUMNS)
 
-    spread = entries.repartition(F.col("path"), F.col("at"))
-    return spread.mapInPandas(records, "page_id long, url string, record_type string, refers_to long, "
+    return _spread(entries, "at").mapInPandas(records, "page_id long, url string, record_type string, refers_to long, "
                                        "payload_digest string, payload_bytes long, payload binary")
 
 
