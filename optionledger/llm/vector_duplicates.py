@@ -111,12 +111,13 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     Vectors that are null, all zero or hold a null or non-finite component,
     and vectors of different lengths, link with nothing. Rows with equal
     vectors and labels are compared once and linked with each other. A
-    repeated id keeps a row per row; null ids link but get a null component.
+    repeated id keeps a row per row. A row with a null id links with nothing and
+    gets a null component.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                           F.col(vector_column).cast("array<double>").alias("vector"),
                           F.col(label_column).alias("label"))
-    usable = rows.where(F.col("label").isNotNull() & _valid("vector"))
+    usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _valid("vector"))
     # Equal vectors are one point; a hot one is counted before anything is shuffled by it.
     points = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("point"), F.count(F.lit(1)).alias("copies"))
     points = points.checkpoint()
@@ -168,8 +169,9 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     groups = groups.select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                            F.coalesce("component", "point").alias("component_id"))
     joined = rows.join(groups, ["label", "vector"], "left")
-    component = F.coalesce("component_id", "vec_id")
-    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    named = F.col("vec_id").isNotNull()
+    component = F.when(named, F.coalesce("component_id", "vec_id"))
+    return joined.select("vec_id", F.when(named, F.coalesce("n_links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
                          component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 

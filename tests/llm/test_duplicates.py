@@ -136,3 +136,10 @@ def test_vector_links_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == \
         {i: (degree[i], expected[i], expected[i] == i) for i in degree}
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(None, [1.0, 0.0], 1), (None, [1.0, 0.01], 1), (3, [1.0, 0.02], 1), (2, [1.0, 0.0], 1), (5, [0.0, 1.0], 1)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, 0, None, None), (None, 0, None, None), (3, 1, 2, False), (2, 1, 2, True), (5, 0, 5, True)], key=str)
