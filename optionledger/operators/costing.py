@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optionledger.functions.money import mean_rounded, times_ratio
+from optionledger.functions.money import mean_rounded, minus, times_ratio, zero_sum
 from optionledger.settings import DEFAULT_COST_RATIO
 
 LINE_COLUMNS = ["vin", "option_code", "option_desc", "model", "model_name", "net_quantity", "net_sales_price"]
@@ -111,3 +111,31 @@ def production_cost(clean_sales: DataFrame, clean_options: DataFrame,
     return costed_with_lookups(clean_sales, clean_options, ratio).select(
         *LINE_COLUMNS, "production_cost", "cost_rule"
     )
+
+
+def estimate_errors(costed: DataFrame, clean_options: DataFrame, ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
+    """Both estimating rules applied to lines whose exact cost is known and positive, per option code and rule.
+
+    The average (rule 3) is taken over other models' non-zero costs only, as if
+    the line's own model had none; a code that no other model has gets no such
+    estimate. ``absolute_error`` sums the lines' misses, whichever way they go.
+    """
+    usable = clean_options.where(F.col("option_code").isNotNull() & (F.col("material_cost") != 0))
+    per_model = usable.groupBy("option_code", "model").agg(
+        F.sum("material_cost").alias("_own"), F.count(F.lit(1)).alias("_own_rows"))
+    per_code = per_model.groupBy("option_code").agg(
+        F.sum("_own").alias("_all"), F.sum("_own_rows").alias("_all_rows"))
+    other_rows = F.col("_all_rows") - F.col("_own_rows")
+    others = per_model.join(per_code, "option_code").where(other_rows > 0).select(
+        "model", "option_code", mean_rounded(minus("_all", "_own"), other_rows).alias("_average"))
+    known = costed.where((F.col("cost_rule") == 2) & (F.col("production_cost") > 0)) \
+        .select("model", "option_code", "net_sales_price", "production_cost")
+    estimates = F.array(
+        F.struct(F.lit(3).alias("cost_rule"), F.col("_average").alias("estimate")),
+        F.struct(F.lit(4).alias("cost_rule"), times_ratio("net_sales_price", ratio).alias("estimate")))
+    estimated = known.join(others, ["model", "option_code"], "left").select(
+        "option_code", "production_cost", F.inline(estimates)).where("estimate is not null")
+    return estimated.groupBy("option_code", "cost_rule").agg(
+        F.count(F.lit(1)).alias("lines"), zero_sum("production_cost").alias("known_cost"),
+        zero_sum("estimate").alias("estimated_cost"),
+        zero_sum(F.abs(minus("production_cost", "estimate"))).alias("absolute_error"))

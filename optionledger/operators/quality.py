@@ -177,7 +177,8 @@ def model_text_anomalies(sales: DataFrame) -> DataFrame:
     unknown_model = F.col("model").isin(UNKNOWN, "Unkn")
     unknown_name = F.col("model_name") == UNKNOWN
     white = F.coalesce(F.col("model_text").rlike(r"^\s|\s$"), F.lit(False))
-    lower = F.col("model").rlike(r"\p{Ll}")
+    # The words for a missing code are not keyed in lower case by anyone.
+    lower = ~unknown_model & F.col("model").rlike(r"\p{Ll}")
     issues = F.concat_ws(
         ",",
         F.when(unknown_model, F.lit("unknown_model")),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionledger.functions import text
@@ -128,14 +130,12 @@ def price_outliers(clean_sales: DataFrame, factor: float = 20.0) -> DataFrame:
     )
 
 
-def margin_by_extract_month(raw_sales: DataFrame, clean_options: DataFrame, clean_lines: DataFrame,
-                            ratio=None) -> DataFrame:
-    """Revenue, cost, profit and margin per option code and month of first extract.
+def dated_lines(raw_sales: DataFrame, clean_options: DataFrame, clean_lines: DataFrame, ratio=None) -> DataFrame:
+    """Costed and labelled net lines with ``first_extract``, the earliest extract date of the raw rows behind each.
 
-    A net line's month is that of the earliest extract date among the raw
-    rows netted into it. The date rides along the deduplication (earliest
-    copy) and the netting (earliest row) as one more aggregate, so the lines
-    are costed and labelled exactly as curated rows, fan-out included.
+    The date rides along the deduplication (earliest copy) and the netting
+    (earliest row) as one more aggregate, so the lines are costed and labelled
+    exactly as curated rows, fan-out included.
     """
     deduped = raw_sales.groupBy(*SALES_COLUMNS).agg(F.min("extract_date").alias("_first"))
     filled_text = text.filled("model_text")
@@ -148,12 +148,46 @@ def margin_by_extract_month(raw_sales: DataFrame, clean_options: DataFrame, clea
         exact_sum("sales_price").alias("net_sales_price"),
         F.min("_first").alias("first_extract"))
     looked_up = costing.costed_with_lookups(netted, clean_options, ratio or DEFAULT_COST_RATIO)
-    labelled = labels.join_vehicle_lines(looked_up, clean_lines)
+    return labels.join_vehicle_lines(looked_up, clean_lines)
+
+
+def margin_by_extract_month(dated: DataFrame) -> DataFrame:
+    """Revenue, cost, profit and margin per option code and month of first extract, from :func:`dated_lines`."""
     profit = minus("net_sales_price", "production_cost")
-    per_month = labelled.groupBy(F.trunc("first_extract", "month").alias("month"), "option_code").agg(
+    per_month = dated.groupBy(F.trunc("first_extract", "month").alias("month"), "option_code").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         zero_sum("net_sales_price").alias("revenue"),
         zero_sum("production_cost").alias("cost"),
         zero_sum(profit).alias("profit"),
     )
     return per_month.withColumn("margin", share(F.col("profit"), F.col("revenue")))
+
+
+def profit_bridge(dated: DataFrame, second_period: dt.date) -> DataFrame:
+    """Why each option's profit changed between the lines dated before ``second_period`` and those from then on.
+
+    With units sold in both periods, the change splits into more or fewer
+    units at the old profit per unit (volume), a new price per unit (price)
+    and a new cost per unit (cost). An option without units in one of them
+    joined or left the range, so all of its change is ``range_effect``.
+    """
+    in_second = F.col("first_extract") >= F.lit(second_period)
+    sums = []
+    for period, chosen in ((1, ~in_second), (2, in_second)):
+        units = F.coalesce(F.sum(F.when(chosen, F.col("net_quantity"))), F.lit(0))
+        sums += [units.alias(f"u{period}"), zero_sum(F.when(chosen, F.col("net_sales_price"))).alias(f"r{period}"),
+                 zero_sum(F.when(chosen, F.col("production_cost"))).alias(f"k{period}")]
+    per_code = dated.groupBy("option_code").agg(*sums).select(
+        "*", minus("r1", "k1").alias("profit_1"), minus("r2", "k2").alias("profit_2"))
+    u1, r1, k1, u2, r2, k2, profit_1 = (F.col(c).cast("double") for c in ("u1", "r1", "k1", "u2", "r2", "k2", "profit_1"))
+    in_both = (F.col("u1") > 0) & (F.col("u2") > 0)
+
+    def effect(value: Column, applies: Column, name: str) -> Column:
+        return F.when(applies, F.round(value, 6)).otherwise(F.lit(0.0)).alias(name)
+
+    return per_code.select(
+        "option_code", "profit_1", "profit_2",
+        effect((u2 - u1) * profit_1 / u1, in_both, "volume_effect"),
+        effect(r2 - u2 * r1 / u1, in_both, "price_effect"),
+        effect(u2 * k1 / u1 - k2, in_both, "cost_effect"),
+        effect(minus("profit_2", "profit_1").cast("double"), ~in_both, "range_effect"))

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger import schemas
-from optionledger.operators import deliveries, demand, estimates, mining, quality, reports, sales
+from optionledger.functions.dates import as_date
+from optionledger.operators import costing, deliveries, demand, estimates, mining, quality, reports, sales
 from optionledger.operators.audits import cost_audit_counts as audit_counts
 from optionledger.operators.cleaning import rejected_options
-from optionledger.operators.costing import average_cost
 from optionledger.plans import jobs
 from optionledger.plans.pipeline import CostingRun
 from optionledger.session import scratch_folder
@@ -68,7 +68,7 @@ def clean_vehicle_lines_job(spark: SparkSession, tables_dir: str, run_date=DEFAU
 
 def average_option_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average non-zero material cost per option code, the third cost rule's lookup."""
-    return average_cost(_run(spark, tables_dir).clean_options())
+    return costing.average_cost(_run(spark, tables_dir).clean_options())
 
 
 def production_cost_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +199,23 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])
 
 
+def cost_estimate_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the option average and the share of the price miss where the cost is known."""
+    run = _run(spark, tables_dir)
+    return costing.estimate_errors(run.costed(), run.clean_options(), run.ratio)
+
+
 # Sales analyses -------------------------------------------------------------
 
+def _dated_lines(run: CostingRun) -> DataFrame:
+    return sales.dated_lines(run.raw_sales, run.clean_options(), run.clean_vehicle_lines(), run.ratio)
+
+
+def profit_bridge(spark: SparkSession, tables_dir: str, second_period: str = "2026-07-01") -> DataFrame:
+    """Each option's change in profit between two periods, by volume, price, cost and range."""
+    return sales.profit_bridge(_dated_lines(_run(spark, tables_dir)), as_date(second_period))
+
+
 def reversal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.reversal_summary(_run(spark, tables_dir).clean_sales())
 
@@ -228,8 +243,7 @@ def revenue_by_extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def margin_by_extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, cost, profit and margin per option code and month of first extract."""
     run = _run(spark, tables_dir)
-    return sales.margin_by_extract_month(run.raw_sales, run.clean_options(), run.clean_vehicle_lines(),
-                                         run.ratio)
+    return sales.margin_by_extract_month(_dated_lines(run))
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

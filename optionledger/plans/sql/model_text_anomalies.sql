@@ -12,6 +12,6 @@ f AS (
            CASE WHEN model IN ('Unknown', 'Unkn') THEN 'unknown_model' END,
            CASE WHEN model_name = 'Unknown' THEN 'unknown_name' END,
            CASE WHEN regexp_matches(model_text, '^\s|\s$') THEN 'white_space' END,
-           CASE WHEN regexp_matches(model, '[[:lower:]]') THEN 'lower_case' END) AS issues
+           CASE WHEN model NOT IN ('Unknown', 'Unkn') AND regexp_matches(model, '[[:lower:]]') THEN 'lower_case' END) AS issues
   FROM t)
 SELECT model_text, model, model_name, issues, CAST(lines AS BIGINT) AS lines FROM f WHERE issues <> ''
