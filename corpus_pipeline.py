@@ -18,9 +18,12 @@ from optionledger.session import scratch_folder
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, judged against trusted text among them."""
-    trusted = table(spark, tables_dir, "labels").where("quality = 1")
-    judged = quality_rules.judge_quality(docs, docs, trusted)
-    return judged.where("kept").select(*docs.columns)
+    # Under other names no column of the documents can meet one of the statistics.
+    names = {column: f"_document_{i}" for i, column in enumerate(docs.columns)}
+    renamed = docs.withColumnsRenamed(names)
+    trusted = table(spark, tables_dir, "labels").where("quality = 1").withColumnRenamed("doc_id", names["doc_id"])
+    judged = quality_rules.judge_quality(renamed, renamed, trusted, names["doc_id"], names["text"])
+    return judged.where("kept").select(*[F.col(new).alias(old) for old, new in names.items()])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ The network reads a text byte by byte in both directions and gives every
 position a probability per language. A document's probabilities are the mean
 over all its positions. It is trained here, in numpy, by backpropagation
 through time on a bounded number of labelled windows per language.
+
+A network is sure of some language on any text, also on one in a language it
+never saw. Whether a text is in learned languages at all is therefore told by
+how familiar its letter sequences are.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ HIDDEN = 8
 EMBEDDING = 6
 # Mean of the best language's probability at each position that a recognised text reaches.
 MIN_SCORE = 0.5
+# Bits of the hash of three bytes in a row, and how many familiar ones a text is given beforehand: a few words say
+# little about whether their language is known.
+SEQUENCE_BITS = 16
+GIVEN_SEQUENCES = 80
 TRAIN_BYTES = 48
 TRAIN_STEPS = 260
 TRAIN_BATCH = 192
@@ -44,6 +52,25 @@ class Direction:
     bias: np.ndarray       # (3 * hidden, 1)
 
 
+@dataclass
+class Familiarity:
+    """Log frequencies of three bytes in a row in learned text, by their hash.
+
+    ``learned`` is their mean in that text, ``scrambled`` in the same text with
+    its characters in random order.
+    """
+
+    frequencies: np.ndarray
+    learned: float
+    scrambled: float
+
+    def knows(self, text: str) -> bool:
+        """Whether the whole text is more like learned than like scrambled text."""
+        found = self.frequencies[_sequences(text)]
+        mean = (found.sum(dtype=np.float64) + GIVEN_SEQUENCES * self.learned) / (len(found) + GIVEN_SEQUENCES)
+        return bool(2 * mean >= self.learned + self.scrambled)
+
+
 @dataclass
 class LanguageModel:
     """A trained network: ``languages`` in the order of its outputs."""
@@ -54,6 +81,7 @@ class LanguageModel:
     backward: Direction
     output: np.ndarray     # (languages, 2 * hidden)
     output_bias: np.ndarray
+    familiar: Familiarity | None = None
 
     def parameters(self) -> list[np.ndarray]:
         return [self.embedding, self.output, self.output_bias,
@@ -164,13 +192,41 @@ def _gradients(model: LanguageModel, texts: np.ndarray, labels: np.ndarray) -> l
     return [d_embedding, d_output, d_output_bias, *layers]
 
 
+# ASCII characters that are no letters count as spaces.
+_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+
+
+def _sequences(text: str) -> np.ndarray:
+    """Hashes of all three bytes in a row of a text in lower case, runs of other characters than letters as one space."""
+    read = np.frombuffer(text.lower().encode("utf-8", "replace").translate(_LETTERS), np.uint8)
+    if len(read) < 3:
+        return np.zeros(0, np.uint32)
+    letters = read != 32
+    letters[1:] |= letters[:-1]
+    read = read[letters].astype(np.uint32)
+    mixed = ((read[:-2] << 16) | (read[1:-1] << 8) | read[2:]) * np.uint32(2654435761)
+    return mixed >> np.uint32(32 - SEQUENCE_BITS)
+
+
+def learn_familiarity(texts: list[str], seed: int = 7) -> Familiarity:
+    rng = np.random.default_rng(seed)
+    hashes = np.concatenate([_sequences(text) for text in texts])
+    counts = np.bincount(hashes, minlength=1 << SEQUENCE_BITS) + 0.1
+    frequencies = np.log(counts / counts.sum()).astype(np.float32)
+    scrambled = np.concatenate([_sequences("".join(rng.permutation(list(text)))) for text in texts])
+    means = [float(frequencies[h].mean()) if len(h) else 0.0 for h in (hashes, scrambled)]
+    return Familiarity(frequencies, *means)
+
+
 def train_model(examples: list[tuple[str, str]], seed: int = 7) -> LanguageModel | None:
     """Train on ``(text, language)`` windows; ``None`` without examples."""
-    examples = [(_bytes(text), lang) for text, lang in examples if text and lang]
+    examples = [(text, lang) for text, lang in examples if text and lang]
     if not examples:
         return None
     languages = sorted({lang for _, lang in examples})
     model = new_model(languages, seed)
+    model.familiar = learn_familiarity([text for text, _ in examples], seed)
+    examples = [(_bytes(text), lang) for text, lang in examples]
     rng = np.random.default_rng(seed)
     by_language = [[b for b, lang in examples if lang == name] for name in languages]
     parameters = model.parameters()
@@ -247,7 +303,7 @@ def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[list[
 
 
 def recognised(model: LanguageModel | None, texts: list[str | None], min_score: float = MIN_SCORE) -> list[bool]:
-    """Whether the positions of each whole text are, on average, surely in one language or another.
+    """Whether each whole text is familiar and its positions are, on average, surely in one language or another.
 
     A text that changes between known languages is recognised, though no
     single language has a high score.
@@ -255,15 +311,17 @@ def recognised(model: LanguageModel | None, texts: list[str | None], min_score:
     if model is None:
         return [False] * len(texts)
     pooled = _pool(model, texts)
-    return [bool(sums.any() and sums[-1] >= min_score * sums[:-1].sum()) for sums in pooled]
+    return [bool(sums.any() and sums[-1] >= min_score * sums[:-1].sum() and model.familiar.knows(text))
+            for text, sums in zip(texts, pooled)]
 
 
 def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
-                    per_language: int = WINDOWS_PER_LANGUAGE) -> LanguageModel | None:
-    """Train on about ``per_language`` labelled texts of each language, one window of each.
+                    per_language: int = WINDOWS_PER_LANGUAGE,
+                    window_chars: int = WINDOW_CHARS) -> LanguageModel | None:
+    """Train on about ``per_language`` labelled texts of each language, one window of ``window_chars`` of each.
 
     Texts and the places of their windows are chosen by a hash of the text, so
-    the model depends only on the rows. Rows without text or language are
+    the model depends only on the rows. Copies of a text count once. Rows without text or language are
     ignored.
     """
     text, lang = F.col(text_column).cast("string"), F.col(lang_column).cast("string")
@@ -275,9 +333,9 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", lang_column:
     for name, size in sizes.items():
         share = F.when(F.col("lang") == name, F.lit(min(1.0, per_language / size))).otherwise(share)
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - WINDOW_CHARS, F.lit(1))) + 1
+    place = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - window_chars, F.lit(1))) + 1
     chosen = rows.where(draw < share * 1_000_003).select(
-        F.substring("text", place.cast("int"), F.lit(WINDOW_CHARS)).alias("text"), "lang")
+        F.substring("text", place.cast("int"), F.lit(window_chars)).alias("text"), "lang").distinct()
     return train_model(sorted((row["text"], row["lang"]) for row in chosen.collect()))
 
 
@@ -305,9 +363,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel | None, text_column: s
                     min_score: float = MIN_SCORE) -> DataFrame:
     """Rows of ``docs``, with all their columns, whose text is in recognised languages.
 
-    Rejects texts that are null or have no letter, and those whose positions
-    have a best language below ``min_score`` on average. Texts in several
-    known languages stay. Without a model nothing is kept.
+    Rejects texts that are null or have no letter, long ones in a language that
+    was not learned or of random letters, and those whose positions have a best
+    language below ``min_score`` on average. Texts in several known languages
+    stay, as do very short ones with a letter. Without a model nothing is kept.
     """
     place = docs.columns.index(text_column)
 

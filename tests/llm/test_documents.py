@@ -105,6 +105,40 @@ def test_texts_in_several_languages_are_recognised(spark):
     assert language.keep_identified(docs, None).count() == 0
 
 
+def test_unknown_languages_and_random_letters_are_rejected(spark, data_root):
+    docs = queries.table(spark, os.path.join(data_root, "sf0.01"), "documents")
+    model = language.learn_languages(docs)
+    known = [r.text for r in docs.where("length(text) > 400").orderBy("doc_id").limit(60).collect()]
+    rng = random.Random(3)
+    # Made-up texts: random letters, and repeated words of Finnish and Russian.
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(60))
+             for _ in range(20)]
+    foreign = ["kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan " * 7,
+               "все люди рождаются свободными и равными в своем достоинстве и правах " * 6]
+    assert not any(language.recognised(model, noise + foreign))
+    several = ["\n".join(rng.sample(known, 4)) for _ in range(20)]
+    assert all(language.recognised(model, known + several + ["\n\n12 345 " * 50 + text for text in known]))
+
+
+def test_copies_of_a_text_are_learned_once(spark, monkeypatch):
+    rows = [("one text in many rows", "en")] * 40 + [("ein anderer Text", "de"), (None, "de"), ("no language", None)]
+    monkeypatch.setattr(language, "train_model", lambda examples: examples)
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    assert language.learn_languages(labelled) == [("ein anderer Text", "de"), ("one text in many rows", "en")]
+
+
+def test_quality_stage_keeps_columns_named_like_statistics(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = queries.table(spark, folder, "documents")
+    extra = ["word_hashes", "pair_hashes", "n_words", "ratio", "kept", "_words", "_text", "trusted"]
+    more = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in extra})
+    kept = corpus_pipeline.keep_good_quality(spark, more, folder)
+    assert kept.columns == more.columns
+    rows = kept.collect()
+    assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in extra)
+    assert {r.doc_id for r in rows} == {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, folder).collect()}
+
+
 def test_gradients_of_the_recurrent_network():
     model = language.new_model(["a", "b"], seed=3)
     for name in ("embedding", "output", "output_bias"):
