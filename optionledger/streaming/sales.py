@@ -177,7 +177,7 @@ def run_late_file_alerts(spark: SparkSession, landing: str, table: str, checkpoi
 
 # Daily revenue --------------------------------------------------------------------
 
-REVENUE = T.StructType([
+TOTALS = T.StructType([
     T.StructField("extract_date", T.DateType()),
     T.StructField("on_time_rows", T.LongType()),
     T.StructField("late_rows", T.LongType()),
@@ -185,6 +185,7 @@ REVENUE = T.StructType([
     T.StructField("last_arrival", T.TimestampType()),
     T.StructField("batch", T.LongType()),
 ])
+CLOSED = T.StructType([f for f in TOTALS.fields if f.name not in ("late_rows", "last_arrival")])
 
 
 def _closing(close_days: int):
@@ -211,23 +212,35 @@ def run_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoint:
                       finalize: bool = True) -> DataFrame:
     """Revenue per closed extract date, with the rows that came too late for it.
 
-    The stream keeps one row of totals per extract date and writes them after
-    each batch; the last batch's are read. A date is reported from its closing
-    on, when an arrival has passed it. ``finalize`` also reports the dates
-    still open, as at the end of a backfill.
+    A date closes when an arrival has passed its closing time. Its on-time
+    rows and revenue are then added to ``table/closed``, once. ``table/totals``
+    holds a row per date after each batch, for the late rows, which go on
+    being counted. ``finalize`` also reports the dates still open, as at the
+    end of a backfill.
     """
-
-    def keep(totals: DataFrame, batch_id: int) -> None:
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+    closed_path, totals_path = f"{table}/closed", f"{table}/totals"
+
+    def close(totals: DataFrame, batch_id: int) -> None:
+        session, folder = totals.sparkSession, f"{totals_path}/batch={batch_id}"
+        totals.coalesce(1).write.mode("overwrite").parquet(folder)
+        dates = session.read.schema(TOTALS).parquet(folder)
+        arrival = dates.agg(F.max(F.unix_micros("last_arrival")).alias("last")).first()["last"]
+        due = dates.where(_closing(close_days) <= F.lit(arrival)).select("extract_date", "on_time_rows", "revenue")
+        if batch_id:
+            earlier = session.read.schema(CLOSED).parquet(closed_path).where(F.col("batch") < batch_id)
+            due = due.join(earlier.select("extract_date"), "extract_date", "left_anti")
+        due.coalesce(1).write.mode("overwrite").parquet(f"{closed_path}/batch={batch_id}")
 
     totals = daily_revenue(sales_stream(spark, landing, files_per_trigger), close_days)
-    _drain(totals.writeStream.outputMode("complete").foreachBatch(keep), checkpoint)
-    written = spark.read.schema(REVENUE).parquet(table)
-    newest = written.agg(F.max("batch").alias("batch"), F.max(F.unix_micros("last_arrival")).alias("arrival")).first()
-    dates = written.where(F.col("batch") == F.lit(newest["batch"]))
-    if not finalize:
-        dates = dates.where(_closing(close_days) <= F.lit(newest["arrival"]))
-    return dates.select("extract_date", "on_time_rows", "late_rows", "revenue")
+    _drain(totals.writeStream.outputMode("complete").foreachBatch(close), checkpoint)
+    written = spark.read.schema(TOTALS).parquet(totals_path)
+    newest = written.where(F.col("batch") == F.lit(written.agg(F.max("batch").alias("batch")).first()["batch"]))
+    closed = spark.read.schema(CLOSED).parquet(closed_path).drop("batch")
+    columns = ["extract_date", "on_time_rows", "late_rows", "revenue"]
+    reported = closed.join(newest.select("extract_date", "late_rows"), "extract_date").select(*columns)
+    if finalize:
+        reported = reported.unionByName(newest.join(closed, "extract_date", "left_anti").select(*columns))
+    return reported
 
 
 # Daily upsert and incremental costing ---------------------------------------------------

@@ -82,3 +82,17 @@ def test_late_rows_and_ties_across_restarts(spark, workdir):
     assert sorted((r.vin, r.source_file, r.sales_price) for r in kept.collect()) == [
         ("V1", "f1", 10), ("V2", "f2", 4), ("V3", "f3", 1), ("V3", "f3", 2)]
     assert [tuple(r) for r in closed.collect()] == [(day2, 3, 1, Decimal("24"))]
+
+
+def test_a_date_is_closed_once(spark, workdir):
+    """Figures of a closed date stay while its late rows go on being counted; one delivery per run."""
+    day = dt.date(2026, 3, 1)
+    arrivals = [dt.datetime(2026, 3, d, 1, 0, tzinfo=UTC) for d in (2, 9, 10, 11)]
+    for i, arrival in enumerate(arrivals):
+        rows = [_row(f"V{i}", "A1", "10", f"f{i}", day, arrival)]
+        spark.createDataFrame(rows, schemas.OPTION_SALES).coalesce(1).write.parquet(f"{workdir}/landing/d{i}")
+        found = streaming.run_daily_revenue(
+            spark, f"{workdir}/landing/d*/*.parquet", f"{workdir}/rev", f"{workdir}/c", finalize=False)
+        assert [tuple(r) for r in found.collect()] == ([(day, 1, i, Decimal("10"))] if i else [])
+        closings = spark.read.schema(streaming.CLOSED).parquet(f"{workdir}/rev/closed")
+        assert [r.batch for r in closings.collect()] == ([1] if i else [])
