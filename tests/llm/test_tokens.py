@@ -144,6 +144,25 @@ def test_samples_are_distinct_and_follow_the_distribution():
     assert {tuple(d[0]) for d in everything} == set(expected)
 
 
+def test_samples_do_not_depend_on_other_texts():
+    texts = ["often seen", "日本語 often 😀", "", "x" * 500 + " seen often"]
+    lattices = segmentations.Lattices(PIECES)
+    together = segmentations.draw_samples(lattices, lattices.prepare(texts), 4, [5, 6, 7, 8])
+    ids = [[lattices.ids([d[0]])[0].tolist() for d in drawn] for drawn in together]
+    for text, seed, expected in zip(texts, [5, 6, 7, 8], ids):
+        alone = segmentations.sample(lattices, lattices.prepare([text])[0], 4, seed)
+        assert [d[0] for d in alone] == expected
+
+
+def test_only_one_group_of_lattices_is_kept():
+    lattices = segmentations.Lattices(PIECES)
+    lattices.prepare(["often seen"])
+    edges = len(lattices.reach)
+    lattices.prepare([f"word{i}" for i in range(1000)])
+    lattices.prepare(["often seen"])
+    assert len(lattices.reach) == edges
+
+
 def test_segmentations_decode_to_the_text(spark):
     texts = ["Hello  world\nand so on", "", None, "日本語 😀 \x01", "again", "again"]
     rows = [(i // 2 or None, i, t) for i, t in enumerate(texts)]
