@@ -183,3 +183,17 @@ def test_layers_are_range_clustered(spark, small_tables, workdir):
         ranges.sort()
         assert len(ranges) > 1
         assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_curated_layer_and_report_take_over_published_files(spark, small_tables, workdir, monkeypatch):
+    run, layout = CostingRun.from_tables(spark, small_tables), jobs.Layout(os.path.join(workdir, "out"))
+    moved = []
+    for name in ("repartition", "repartitionByRange"):
+        plain = getattr(type(run.raw_sales), name)
+        monkeypatch.setattr(type(run.raw_sales), name,
+                            lambda df, *args, plain=plain: moved.append(df.columns) or plain(df, *args))
+    published = jobs.publish_run(run, layout)
+    # Three clean layers and the enriched one are dealt to files; no curated rows are.
+    assert len(moved) == 4 and not any("profit_per_transaction" in columns for columns in moved)
+    assert published.count() == run.curated().count() == landing.read_export_csv(
+        spark, layout.report, schemas.CURATED).count()
