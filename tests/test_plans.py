@@ -22,9 +22,11 @@ def test_no_python_or_cartesian(spark, small_tables, name):
 
 
 def test_netting_shuffles_twice_with_map_side_combine(spark, small_tables):
-    plan = _plan(CostingRun.from_tables(spark, small_tables).clean_sales())
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "partial_sum" in plan
+    """So do lines without a VIN, which pool into one; those with a VIN move once."""
+    identified, pooled = _plan(CostingRun.from_tables(spark, small_tables).clean_sales()).split("FileScan")[:2]
+    assert identified.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(vin#" in identified
+    assert pooled.count("Exchange hashpartitioning") == 2
+    assert "partial_sum" in pooled
 
 
 def test_lookups_are_broadcast(spark, small_tables):
