@@ -92,10 +92,14 @@ def top_profit_options(curated: DataFrame, k: int = 20) -> DataFrame:
 
 
 def vehicle_profit(curated: DataFrame) -> DataFrame:
-    """Lines, distinct options and exact totals per VIN."""
+    """Lines, distinct options and exact totals per VIN.
+
+    A vehicle's option codes are collected rather than counted as distinct,
+    which would shuffle every line by VIN and code.
+    """
     return curated.groupBy("vin").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("option_code").cast("bigint").alias("options"),
+        F.size(F.collect_set("option_code")).cast("bigint").alias("options"),
         zero_sum("net_sales_price").alias("total_sales"),
         zero_sum("production_cost").alias("total_cost"),
         zero_sum("profit_per_transaction").alias("total_profit"),

@@ -45,3 +45,9 @@ def test_scans_read_only_needed_columns(spark, small_tables):
 def test_top_k_is_not_a_global_sort(spark, small_tables):
     plan = _plan(queries.top_vehicles_by_profit(spark, small_tables))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_vehicle_totals_do_not_shuffle_lines_by_option(spark, small_tables):
+    exchanges = [line for line in _plan(queries.vehicle_profit(spark, small_tables)).split("FileScan")[0].splitlines()
+                 if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
