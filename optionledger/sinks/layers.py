@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger.functions.dates import folder_value
@@ -44,14 +44,12 @@ def write_layer(df: DataFrame, path: str, run_date: str | dt.date, cluster_by: S
     ``clustered`` says that ``df`` only reads a layer clustered by the same
     keys: its files are then taken over one by one, without another shuffle.
     """
-    if keep_history and df.isEmpty():
-        # Without rows no date would be overwritten: an empty file takes the place of the date's old rows.
-        df.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{path}/run_date={folder_value(run_date)}")
-        return
     out = _stamped(df, run_date)
     if cluster_by and not clustered:
         out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in cluster_by])
         out = out.sortWithinPartitions(*cluster_by)
+    written = Observation("written rows")
+    out = out.observe(written, F.count(F.lit(1)).alias("rows"))
     with _one_file_per_task(df.sparkSession) if clustered else nullcontext():
         (
             out.write.mode("overwrite")
@@ -60,6 +58,9 @@ def write_layer(df: DataFrame, path: str, run_date: str | dt.date, cluster_by: S
             .partitionBy("run_date")
             .parquet(path)
         )
+    if keep_history and not written.get["rows"]:
+        # Without rows no date is overwritten: an empty file takes the place of the date's old rows.
+        df.drop("run_date").limit(0).write.mode("overwrite").parquet(f"{path}/run_date={folder_value(run_date)}")
 
 
 @contextmanager

@@ -53,6 +53,18 @@ def test_a_rerun_without_rows_empties_its_date_only(spark, workdir):
     assert spark.read.parquet(f"{workdir}/layer").select("run_date").distinct().count() == 1
 
 
+def test_rows_of_a_layer_are_computed_once(spark, workdir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        seen.add(1)
+        return (i,)
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(100), 4).map(row), "a int")
+    write_layer(rows, f"{workdir}/layer", "2026-09-03", [], keep_history=True)
+    assert seen.value == 100
+
+
 def test_schema_report_sees_a_missing_column(spark, small_tables, workdir):
     for name in ("option_sales", "option_costs", "vehicle_lines"):
         table = spark.read.parquet(f"{small_tables}/{name}.parquet")
