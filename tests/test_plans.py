@@ -51,3 +51,7 @@ def test_vehicle_totals_do_not_shuffle_lines_by_option(spark, small_tables):
     exchanges = [line for line in _plan(queries.vehicle_profit(spark, small_tables)).split("FileScan")[0].splitlines()
                  if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 2
+
+
+def test_vehicle_segments_read_stored_baskets(spark, small_tables):
+    assert "Exchange" not in _plan(queries.vehicle_option_clusters(spark, small_tables))
