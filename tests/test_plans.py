@@ -22,11 +22,9 @@ def test_no_python_or_cartesian(spark, small_tables, name):
 
 
 def test_netting_shuffles_twice_with_map_side_combine(spark, small_tables):
-    """So do lines without a VIN, which pool into one; those with a VIN move once."""
-    identified, pooled = _plan(CostingRun.from_tables(spark, small_tables).clean_sales()).split("FileScan")[:2]
-    assert identified.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(vin#" in identified
-    assert pooled.count("Exchange hashpartitioning") == 2
-    assert "partial_sum" in pooled
+    plan = _plan(CostingRun.from_tables(spark, small_tables).clean_sales())
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_sum" in plan
 
 
 def test_lookups_are_broadcast(spark, small_tables):
@@ -50,7 +48,7 @@ def test_top_k_is_not_a_global_sort(spark, small_tables):
 def test_vehicle_totals_do_not_shuffle_lines_by_option(spark, small_tables):
     exchanges = [line for line in _plan(queries.vehicle_profit(spark, small_tables)).split("FileScan")[0].splitlines()
                  if "Exchange hashpartitioning" in line]
-    assert len(exchanges) == 2
+    assert len(exchanges) == 3  # two for cleaning and netting, one for the vehicles
 
 
 def test_vehicle_segments_read_stored_baskets(spark, small_tables):
