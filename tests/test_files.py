@@ -193,7 +193,7 @@ def test_curated_layer_and_report_take_over_published_files(spark, small_tables,
         monkeypatch.setattr(type(run.raw_sales), name,
                             lambda df, *args, plain=plain: moved.append(df.columns) or plain(df, *args))
     published = jobs.publish_run(run, layout)
-    # Three clean layers and the enriched one are dealt to files; no curated rows are.
-    assert len(moved) == 4 and not any("profit_per_transaction" in columns for columns in moved)
+    # Three clean layers are dealt to files; the enriched and curated ones keep their order.
+    assert len(moved) == 3 and not any("profit_per_transaction" in columns for columns in moved)
     assert published.count() == run.curated().count() == landing.read_export_csv(
         spark, layout.report, schemas.CURATED).count()

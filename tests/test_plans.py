@@ -27,6 +27,18 @@ def test_netting_shuffles_twice_with_map_side_combine(spark, small_tables):
     assert "partial_sum" in plan
 
 
+@pytest.mark.parametrize("in_order", [False, True])
+def test_lines_with_a_vin_are_shuffled_once(spark, small_tables, in_order):
+    run = CostingRun.from_tables(spark, small_tables, by_vehicle=True, in_order=in_order)
+    plan = _plan(run.clean_sales())
+    # The scan of lines with a VIN comes last: above it is only the deal by VIN, as lines without one are netted aside.
+    assert plan.count("Exchange") == 3 and "Exchange" not in plan.split("FileScan")[1]
+    assert "partial_sum" in plan.split("FileScan")[0]
+    expected = CostingRun.from_tables(spark, small_tables).clean_sales()
+    assert run.clean_sales().exceptAll(expected).isEmpty() and expected.exceptAll(run.clean_sales()).isEmpty()
+    assert run.deduped().count() == CostingRun.from_tables(spark, small_tables).deduped().count()
+
+
 def test_lookups_are_broadcast(spark, small_tables):
     plan = _plan(CostingRun.from_tables(spark, small_tables).curated())
     assert plan.count("BroadcastHashJoin") == 3
