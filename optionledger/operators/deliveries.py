@@ -41,18 +41,20 @@ def redelivered_files(sales: DataFrame) -> DataFrame:
     """Files delivered more than once, and whether every copy holds the same rows.
 
     Copies are compared exactly: per file and distinct row, the row must be
-    in every delivery with the same multiplicity. Both steps are grouped
-    aggregations with map-side combining; nothing is collected.
+    in every delivery with the same multiplicity. Only the rows of files with
+    several deliveries are shuffled for that; their list, one row per file, is
+    broadcast.
     """
-    per_delivery_row = sales.groupBy("source_file", "ingested_at", *SALES_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n"))
     per_delivery = sales.groupBy("source_file", "ingested_at").agg(F.count(F.lit(1)).alias("_rows"))
     per_file = per_delivery.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"),
         F.min_by("_rows", "ingested_at").cast("bigint").alias("first_rows"),
         F.max_by("_rows", "ingested_at").cast("bigint").alias("last_rows"),
     ).where(F.col("deliveries") >= 2)
-    per_row = per_delivery_row.join(per_file.select("source_file"), "source_file", "left_semi").groupBy(
+    resent = sales.join(F.broadcast(per_file.select("source_file")), "source_file", "left_semi")
+    per_delivery_row = resent.groupBy("source_file", "ingested_at", *SALES_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_row = per_delivery_row.groupBy(
         "source_file", *SALES_COLUMNS
     ).agg(
         F.count(F.lit(1)).alias("_in"),
