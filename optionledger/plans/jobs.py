@@ -231,24 +231,19 @@ def profit_trend(curated_history: DataFrame) -> DataFrame:
 def snapshot_diff(first: DataFrame, second: DataFrame) -> DataFrame:
     """Lines added, removed or with changed profit between two curated snapshots.
 
-    Fan-out copies are summed per line first; lines are matched null-safely
-    on the net key with a full outer join of the two per-line totals.
+    Fan-out copies are summed per line, null keys equal. Both snapshots are
+    grouped together, so lines dealt by VIN stay where they are.
     """
-    key = list(schemas.NET_KEY)
-
-    def per_line(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*key).agg(exact_sum("profit_per_transaction").alias(name)).withColumn(
-            f"_in_{name}", F.lit(True))
-
-    a = per_line(first, "profit_r1")
-    b = per_line(second, "profit_r2")
-    cond = [a[k].eqNullSafe(b[k]) for k in key]
-    joined = a.join(b, cond, "full_outer")
+    sides = {"profit_r1": first, "profit_r2": second}
+    key, profit = list(schemas.NET_KEY), "profit_per_transaction"
+    both = [df.select(*key, F.lit(name).alias("_side"), profit) for name, df in sides.items()]
+    of = {name: F.col("_side") == F.lit(name) for name in sides}
+    sums = both[0].unionByName(both[1]).groupBy(*key).agg(
+        *[exact_sum(F.when(of[name], F.col(profit))).alias(name) for name in sides],
+        *[F.bool_or(of[name]).alias(f"_in_{name}") for name in sides])
     status = (
-        F.when(F.col("_in_profit_r1").isNull(), F.lit("added"))
-        .when(F.col("_in_profit_r2").isNull(), F.lit("removed"))
+        F.when(~F.col("_in_profit_r1"), F.lit("added"))
+        .when(~F.col("_in_profit_r2"), F.lit("removed"))
         .when(~F.col("profit_r1").eqNullSafe(F.col("profit_r2")), F.lit("changed"))
     )
-    out = joined.select(*[F.coalesce(a[k], b[k]).alias(k) for k in key], status.alias("status"),
-                        "profit_r1", "profit_r2")
-    return out.where(F.col("status").isNotNull())
+    return sums.select(*key, status.alias("status"), *sides).where(F.col("status").isNotNull())
