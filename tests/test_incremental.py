@@ -69,3 +69,31 @@ def test_unfinished_batch_is_ignored_and_can_run_again(spark, workdir):
     assert _same(table.read(), rows)
     table.apply(1, more, more)
     assert _same(table.read(), rows.unionByName(more))
+
+
+def test_a_small_batch_stores_only_what_it_changed(spark, workdir):
+    from optionledger.sinks.batches import BatchTable
+
+    rows = CostingRun(*golden.frames(spark)).clean_sales().drop("run_date")
+    table = BatchTable(spark, os.path.join(workdir, "net"), streaming.NET_SCHEMA)
+    table.apply(0, rows, rows)
+    known = rows.orderBy("vin", "option_code", "option_desc").limit(2).localCheckpoint()
+    changed = known.withColumn("net_quantity", F.lit(99).cast("long"))
+    table.apply(1, changed, changed)
+    stored = spark.read.parquet(os.path.join(workdir, "net", "changes", "batch=1"))
+    assert stored.count() == 2 and os.listdir(os.path.join(workdir, "net")).count("batch=1") == 0
+    others = rows.exceptAll(known)
+    assert _same(table.read(), others.unionByName(changed))
+    table.apply(2, changed, changed.limit(0))
+    assert _same(table.read(), others)
+    assert _same(table.read(before=2), others.unionByName(changed))
+
+
+def test_state_of_seen_rows_is_kept_on_disk(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    golden.frames(spark)[0].coalesce(1).write.parquet(landing)
+    streaming.run_net(spark, landing, f"{workdir}/net", f"{workdir}/c1")
+    streaming.run_incremental(spark, landing, f"{workdir}/tables", f"{workdir}/c2")
+    for checkpoint in ("c1", "c2"):
+        with open(f"{workdir}/{checkpoint}/offsets/0") as offsets:
+            assert "RocksDBStateStoreProvider" in offsets.read()
