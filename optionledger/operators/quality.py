@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from optionledger.functions import text
 from optionledger.functions.validation import cost_text_state, sales_quarantine_reason
+from optionledger.operators.cleaning import dealt_by_vehicle
 from optionledger.operators.reports import times_count
 from optionledger.functions.money import zero_sum
 from optionledger.schemas import SALES_COLUMNS
@@ -35,13 +36,12 @@ def count_rows(df: DataFrame, predicates: dict | None = None) -> DataFrame:
     )
 
 
-def duplicate_counts(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+def duplicate_counts(parts: Sequence[DataFrame], columns: Sequence[str], name: str) -> DataFrame:
     """Rows, distinct rows, repeated groups and rows removed, comparing ``columns``.
 
-    Grouping treats nulls as equal. Copies collapse in the map-side partial
-    aggregation, so a heavily repeated row does not load one task.
+    Grouping treats nulls as equal. No row of one part equals a row of another.
     """
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = _union([part.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")) for part in parts])
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -54,9 +54,9 @@ def duplicate_counts(df: DataFrame, columns: Sequence[str], name: str) -> DataFr
 
 def duplicate_report(sales: DataFrame, costs: DataFrame, lines: DataFrame) -> DataFrame:
     return _union([
-        duplicate_counts(sales, SALES_COLUMNS, "option_sales"),
-        duplicate_counts(costs, costs.columns, "option_costs"),
-        duplicate_counts(lines, lines.columns, "vehicle_lines"),
+        duplicate_counts(dealt_by_vehicle(sales), SALES_COLUMNS, "option_sales"),
+        duplicate_counts([costs], costs.columns, "option_costs"),
+        duplicate_counts([lines], lines.columns, "vehicle_lines"),
     ])
 
 

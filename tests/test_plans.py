@@ -1,8 +1,11 @@
 """Physical plan shape of the core queries."""
 
+import re
+
 import pytest
 
 from optionledger.plans import queries
+from optionledger.plans.jobs import snapshot_diff
 from optionledger.plans.pipeline import CostingRun
 
 CORE = ["curated_lines", "production_cost_rules", "total_profit", "profit_by_brand", "vehicle_profit",
@@ -65,3 +68,24 @@ def test_vehicle_totals_do_not_shuffle_lines_by_option(spark, small_tables):
 
 def test_vehicle_segments_read_stored_baskets(spark, small_tables):
     assert "Exchange" not in _plan(queries.vehicle_option_clusters(spark, small_tables))
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_rows_of_resent_files_are_compared(spark, small_tables):
+    plan = _optimized(queries.redelivered_files(spark, small_tables))
+    grouped = [part for part in plan.split("Aggregate [")[1:] if {"ingested_at", "vin"} <= set(re.findall("[a-z_]+", part.split("]")[0]))]
+    compared = grouped[0]
+    assert "LeftSemi" in compared
+
+
+def test_snapshots_are_compared_without_another_join(spark, small_tables):
+    run = CostingRun.from_tables(spark, small_tables, by_vehicle=True)
+    assert "FullOuter" not in _optimized(snapshot_diff(run.curated(), run.curated()))
+
+
+def test_repeated_lines_are_found_where_their_vehicle_is(spark, small_tables):
+    for query in (queries.dedup_sales, queries.duplicate_report):
+        assert "RepartitionByExpression [vin" in _optimized(query(spark, small_tables))
