@@ -92,6 +92,15 @@ def test_export_round_trip_keeps_text(spark, workdir):
     assert [tuple(r) for r in back] == rows
 
 
+def test_every_export_part_has_a_header(spark, workdir):
+    for rows, files in ((4, 2), (0, 1)):
+        folder = os.path.join(workdir, f"report{rows}")
+        export_csv(spark.range(0, rows, numPartitions=2).withColumn("b,c", F.lit("x")), folder, files)
+        parts = [open(os.path.join(folder, p)).read() for p in os.listdir(folder) if p.endswith(".csv")]
+        assert len(parts) == files
+        assert all(part.splitlines()[0] == 'id,"b,c"' and len(part.splitlines()) == 1 + rows // files for part in parts)
+
+
 def test_side_files_and_partition_dates(spark, workdir):
     path = os.path.join(workdir, "layer")
     clean = CostingRun(*golden.frames(spark)).clean_sales()
